@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporia.entities import ENTITIES, ORDER_STATUSES
+from emporia.entities import ENTITIES, FEED_SCHEMAS, ORDER_STATUSES
 from emporia.operators import (
     check_accepted_values,
     check_not_null,
     check_relationships,
+    absent_rows,
     check_unique,
     customer_order_stats as customer_order_stats_op,
     item_rollup as item_rollup_op,
@@ -24,10 +26,11 @@ from emporia.operators import (
     product_stats as product_stats_op,
     review_rollup as review_rollup_op,
 )
-from emporia.plans import bronze, gold, reports
-from emporia.plans.medallion import ENTITY_ORDER, Medallion
+from emporia.plans import bronze, gold, incremental, reports
+from emporia.plans.medallion import ENTITY_ORDER, Medallion, now_utc
 from emporia.session import new_run_folder
-from emporia.sources.feeds import read_feed
+from emporia.sources import rates, raw
+from emporia.sources.feeds import read_feed, read_rate_payloads
 from emporia.sources.tables import TableStore
 
 
@@ -258,6 +261,192 @@ def refresh_medallion(spark: SparkSession, source_dir: str,
     return _medallion(spark, source_dir, at).refresh(fail_on_error=fail_on_error)
 
 
+# Incremental refreshes -------------------------------------------------------
+
+def _two_runs(spark: SparkSession, source_dir: str, entity: str,
+              cutoff: dt.datetime) -> DataFrame:
+    store = TableStore(spark, new_run_folder(spark, "incremental"))
+    raw = read_feed(spark, source_dir, ENTITIES[entity].feed)
+    return incremental.refresh_in_two_runs(store, entity, raw, cutoff)
+
+
+def silver_customers_incremental(spark: SparkSession, source_dir: str,
+                                 cutoff: dt.datetime = incremental.DEFAULT_CUTOFF) -> DataFrame:
+    """Customers built at the cut-off, then refreshed past the created_at mark."""
+    return _two_runs(spark, source_dir, "customers", cutoff)
+
+
+def silver_orders_incremental(spark: SparkSession, source_dir: str,
+                              cutoff: dt.datetime = incremental.DEFAULT_CUTOFF) -> DataFrame:
+    """Orders built at the cut-off, then refreshed past the created_at mark."""
+    return _two_runs(spark, source_dir, "orders", cutoff)
+
+
+def silver_order_items_incremental(spark: SparkSession, source_dir: str,
+                                   cutoff: dt.datetime = incremental.DEFAULT_CUTOFF
+                                   ) -> DataFrame:
+    """Order lines built at the cut-off, then refreshed past the load-time mark."""
+    return _two_runs(spark, source_dir, "order_items", cutoff)
+
+
+def silver_order_payments_incremental(spark: SparkSession, source_dir: str,
+                                      cutoff: dt.datetime = incremental.DEFAULT_CUTOFF
+                                      ) -> DataFrame:
+    """Payments built at the cut-off, then refreshed past the load-time mark."""
+    return _two_runs(spark, source_dir, "order_payments", cutoff)
+
+
+def silver_order_reviews_incremental(spark: SparkSession, source_dir: str,
+                                     cutoff: dt.datetime = incremental.DEFAULT_CUTOFF
+                                     ) -> DataFrame:
+    """Reviews built at the cut-off, then refreshed past the created_at mark."""
+    return _two_runs(spark, source_dir, "order_reviews", cutoff)
+
+
+def silver_products_incremental(spark: SparkSession, source_dir: str,
+                                cutoff: dt.datetime = incremental.DEFAULT_CUTOFF) -> DataFrame:
+    """Products built at the cut-off, then refreshed past the load-time mark."""
+    return _two_runs(spark, source_dir, "products", cutoff)
+
+
+def silver_sellers_incremental(spark: SparkSession, source_dir: str,
+                               cutoff: dt.datetime = incremental.DEFAULT_CUTOFF) -> DataFrame:
+    """Sellers built at the cut-off, then refreshed past the load-time mark."""
+    return _two_runs(spark, source_dir, "sellers", cutoff)
+
+
+def silver_exchange_rates_incremental(spark: SparkSession, source_dir: str,
+                                      cutoff: dt.datetime = incremental.DEFAULT_CUTOFF
+                                      ) -> DataFrame:
+    """Daily rates built at the cut-off, then refreshed past the load-time mark."""
+    return _two_runs(spark, source_dir, "exchange_rates", cutoff)
+
+
+def incremental_silver_refresh(spark: SparkSession, source_dir: str,
+                               cutoff: dt.datetime = incremental.DEFAULT_CUTOFF,
+                               at: dt.datetime | None = None) -> DataFrame:
+    """Daily refresh of all eight silver tables, then marts and checks.
+
+    The tables are first built from rows loaded by ``cutoff``; the refresh
+    then takes every newer row by each table's high-water mark and upserts
+    it. Marts are rebuilt from the refreshed tables and the quality suite
+    runs. Returns per silver table its rows after the first build, after the
+    refresh, and the rows the refresh wrote.
+    """
+    store = TableStore(spark, new_run_folder(spark, "incremental"))
+    at = at or now_utc()
+    raws = {e: read_feed(spark, source_dir, ENTITIES[e].feed) for e in ENTITY_ORDER}
+    first = {}
+    for e in ENTITY_ORDER:
+        built = incremental.incremental_refresh(
+            store, e, incremental.loaded_by(raws[e], e, cutoff), cutoff)
+        first[e] = built.count()
+    m = Medallion(spark, store, at=at, raw_reader=lambda e: raws[e])
+    for e in ENTITY_ORDER:
+        m.use_silver(e, incremental.incremental_refresh(store, e, raws[e], at))
+    m.quality_report().collect()
+    return incremental.refresh_summary(store, list(ENTITY_ORDER), first, at)
+
+
+# Keyed stores: insert-if-absent and schema-following upserts ----------------
+
+# Earliest-row order of the customer feed: load time, file, then the
+# remaining columns in table order.
+_CUSTOMER_FIRST_ROW_ORDER = ["_stg_load_time", "_stg_file_name", "customer_unique_id",
+                             "customer_zip_code_prefix", "customer_city", "customer_state",
+                             "created_at"]
+
+
+def insert_if_absent_customers(spark: SparkSession, source_dir: str,
+                               cutoff: dt.datetime = incremental.DEFAULT_CUTOFF) -> DataFrame:
+    """A keyed customer store filled from rows loaded by ``cutoff``, then
+    given only the customers it does not hold yet from later rows.
+
+    The store is append-only: stored rows are never rewritten.
+    """
+    columns = ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
+               "customer_city", "customer_state", "created_at", "_stg_load_time",
+               "_stg_file_name"]
+    feed = read_feed(spark, source_dir, "customer_feed").select(*columns)
+    path = f"{new_run_folder(spark, 'keyed-store')}/customers"
+    before = incremental.loaded_by(feed, "customers", cutoff)
+    absent_rows(None, before, ["customer_id"], _CUSTOMER_FIRST_ROW_ORDER).write.parquet(path)
+    stored = spark.read.parquet(path)
+    after = feed.where(F.col("_stg_load_time") > F.lit(cutoff).cast("timestamp"))
+    absent_rows(stored, after, ["customer_id"], _CUSTOMER_FIRST_ROW_ORDER) \
+        .write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+# Rates ----------------------------------------------------------------------
+
+DEFAULT_TODAY = dt.date(2019, 1, 2)
+
+
+def flatten_rate_payloads(spark: SparkSession, source_dir: str,
+                          target: str = "USD") -> DataFrame:
+    """Landed rate responses as one row per response, date and currency."""
+    flat = rates.rates_json_flatten(read_rate_payloads(spark, source_dir), target)
+    return flat.select("fetch_id", "rate_date", "base_currency", "target_currency", "rate")
+
+
+def _raw_rates_copy(spark: SparkSession, source_dir: str) -> str:
+    path = f"{new_run_folder(spark, 'raw')}/exchange_rates"
+    read_feed(spark, source_dir, "rate_feed").write.parquet(path)
+    return path
+
+
+def append_fetched_rates(spark: SparkSession, raw_path: str, payloads: DataFrame,
+                         today: dt.date, at: dt.datetime | None = None) -> DataFrame:
+    """Append rates from landed responses to the raw rate table at ``raw_path``.
+
+    Returns the appended rows; writes nothing when the range is empty.
+    """
+    raw = spark.read.parquet(raw_path)
+    stamp = rates.load_time_after(raw, at or now_utc())
+    rows = rates.rates_to_append(raw, payloads, today)
+    if rows.isEmpty():
+        return rows
+    rows.withColumn("_loaded_at", F.lit(stamp).cast("timestamp")) \
+        .write.mode("append").parquet(raw_path)
+    return spark.read.parquet(raw_path) \
+        .where(F.col("_loaded_at") == F.lit(stamp).cast("timestamp")) \
+        .select("rate_date", "base_currency", "target_currency", "rate")
+
+
+def load_exchange_rates(spark: SparkSession, source_dir: str,
+                        today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Append rates dated after the raw table's last date through yesterday."""
+    raw_path = _raw_rates_copy(spark, source_dir)
+    return append_fetched_rates(spark, raw_path, read_rate_payloads(spark, source_dir), today)
+
+
+def revenue_usd_after_rate_load(spark: SparkSession, source_dir: str,
+                                today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Append fetched rates, refresh the rate table, then rebuild USD revenue."""
+    raw_path = _raw_rates_copy(spark, source_dir)
+    append_fetched_rates(spark, raw_path, read_rate_payloads(spark, source_dir), today)
+    store = TableStore(spark, new_run_folder(spark, "medallion"))
+
+    def raw_reader(entity: str) -> DataFrame:
+        if entity == "exchange_rates":
+            return spark.read.parquet(raw_path)
+        return read_feed(spark, source_dir, ENTITIES[entity].feed)
+
+    return Medallion(spark, store, raw_reader=raw_reader).gold("fact_revenue_usd")
+
+
+# Raw variant tables -----------------------------------------------------------
+
+def raw_record_pack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pack each landed order record into a variant raw table and read it back."""
+    feed = read_feed(spark, source_dir, "order_feed")
+    fields = ENTITIES["orders"].business_columns
+    path = f"{new_run_folder(spark, 'raw')}/orders"
+    raw.raw_variant_append(raw.pack_records(feed, fields), path)
+    return raw.unpack_records(raw.read_raw(spark, path), FEED_SCHEMAS["order_feed"])
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and getattr(value, "__module__", None) == __name__
            and not name.startswith("_")]

@@ -19,9 +19,10 @@ from emporia.operators.rollups import (
     review_rollup,
     table_row_counts,
 )
-from emporia.operators.upsert import insert_if_absent, merge_upsert, sync_and_upsert, sync_columns
+from emporia.operators.upsert import absent_rows, insert_if_absent, merge_upsert, sync_and_upsert, sync_columns
 
 __all__ = [
+    "absent_rows",
     "asof_join",
     "check_accepted_values",
     "check_not_null",

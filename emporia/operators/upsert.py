@@ -45,10 +45,10 @@ def merge_upsert(target: DataFrame | None, updates: DataFrame, keys: Sequence[st
     return kept.unionByName(updates.select(*target.columns))
 
 
-def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: Sequence[str],
-                     order_by: Sequence[str]) -> DataFrame:
-    """Add only keys not yet stored: stored rows win, then the first
-    incoming row per key by ``order_by`` (ascending, NULL smallest).
+def absent_rows(target: DataFrame | None, rows: DataFrame, keys: Sequence[str],
+                order_by: Sequence[str]) -> DataFrame:
+    """The rows an insert-if-absent adds: for each key not yet stored, the
+    first incoming row by ``order_by`` (ascending, NULL smallest).
 
     Rows with a NULL key part are never stored.
     """
@@ -60,7 +60,16 @@ def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: Sequence[s
     first = first_per_key(rows.where(has_key), keys, order_by)
     if target is None:
         return first
-    new = _without_keys_of(first, target, keys, null_safe=False)
+    return _without_keys_of(first, target, keys, null_safe=False)
+
+
+def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: Sequence[str],
+                     order_by: Sequence[str]) -> DataFrame:
+    """Add only keys not yet stored: stored rows win, then the first
+    incoming row per key by ``order_by``."""
+    new = absent_rows(target, rows, keys, order_by)
+    if target is None:
+        return new
     return target.unionByName(new.select(*target.columns))
 
 

@@ -72,6 +72,10 @@ class Medallion:
             self._silver[entity] = self.store.write(built, SILVER, entity)
         return self._silver[entity]
 
+    def use_silver(self, entity: str, table: DataFrame) -> None:
+        """Use an already stored silver table instead of a full build."""
+        self._silver[entity] = table
+
     def gold(self, mart: str) -> DataFrame:
         """The stored mart, rebuilt in full on first use."""
         if mart not in self._gold:

@@ -276,3 +276,57 @@ ORDERS_WITHOUT_CUSTOMER = _with(_CURRENT_ORDERS, _CURRENT_CUSTOMERS) + """SELECT
   o.customer_id FROM cur_orders o
 WHERE o.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM cur_customers c WHERE c.customer_id = o.customer_id)"""
+
+
+def _first(source: str, keys: str, order: list[str], where: str = "") -> str:
+    order_sql = ", ".join(f"{c} ASC NULLS FIRST" for c in order)
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY {order_sql}) AS _rn FROM {source} {where}) WHERE _rn = 1")
+
+
+_CUSTOMER_COLUMNS = ("customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, "
+                     "customer_state, created_at, _stg_load_time, _stg_file_name")
+_CUSTOMER_FIRST_ORDER = ["_stg_load_time", "_stg_file_name", "customer_unique_id",
+                         "customer_zip_code_prefix", "customer_city", "customer_state",
+                         "created_at"]
+_CUTOFF = "TIMESTAMPTZ '2018-01-01 00:00:00+00'"
+
+# Raw variant tables ----------------------------------------------------------
+
+UNPACKED_ORDER_RECORDS = """SELECT order_id, customer_id, order_status, order_purchase_timestamp,
+order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+order_estimated_delivery_date, created_at, _stg_file_name, _stg_load_time FROM order_feed"""
+
+# Keyed customer store ----------------------------------------------------------
+
+CUSTOMER_STORE_AFTER_INSERTS = _with(
+    "stored AS (" + _first("customer_feed", "customer_id", _CUSTOMER_FIRST_ORDER,
+                           f"WHERE customer_id IS NOT NULL AND _stg_load_time <= {_CUTOFF}")
+    + ")",
+    "arrived AS (" + _first("customer_feed", "customer_id", _CUSTOMER_FIRST_ORDER,
+                            f"WHERE customer_id IS NOT NULL AND _stg_load_time > {_CUTOFF}")
+    + ")") + f"""SELECT {_CUSTOMER_COLUMNS} FROM stored
+UNION ALL SELECT {_CUSTOMER_COLUMNS} FROM arrived
+WHERE customer_id NOT IN (SELECT customer_id FROM stored)"""
+
+# Rates from landed responses --------------------------------------------------
+
+_FLAT_RATES = """flat AS (
+  SELECT fetch_id, fetched_at, CAST(d AS DATE) AS rate_date,
+         json_extract_string(payload, '$.base') AS base_currency, 'USD' AS target_currency,
+         CAST(json_extract(payload, '$.rates."' || d || '".USD') AS DOUBLE) AS rate
+  FROM (SELECT fetch_id, fetched_at, payload, unnest(json_keys(payload, '$.rates')) AS d
+        FROM rate_payloads)
+  WHERE json_extract(payload, '$.rates."' || d || '".USD') IS NOT NULL)"""
+
+RATES_PER_RESPONSE_AND_DAY = _with(_FLAT_RATES) + """SELECT fetch_id, rate_date, base_currency,
+  target_currency, rate FROM flat"""
+
+RATES_TO_APPEND = _with(_FLAT_RATES) + """SELECT rate_date, 'BRL' AS base_currency,
+  'USD' AS target_currency, rate
+FROM (SELECT f.*, row_number() OVER (PARTITION BY rate_date ORDER BY fetched_at, fetch_id) AS n
+      FROM flat f
+      WHERE base_currency = 'BRL'
+        AND rate_date >= (SELECT coalesce(max(rate_date) + 1, DATE '2016-01-02') FROM rate_feed)
+        AND rate_date <= DATE '2019-01-02' - 1)
+WHERE n = 1"""
