@@ -29,6 +29,7 @@ from emporia.operators import (
 from emporia.plans import bronze, gold, incremental, reports
 from emporia.plans.medallion import ENTITY_ORDER, Medallion, now_utc
 from emporia.session import new_run_folder
+from emporia.streaming import cdc
 from emporia.sources import rates, raw
 from emporia.sources.feeds import read_feed, read_rate_payloads
 from emporia.sources.tables import TableStore
@@ -447,6 +448,52 @@ def raw_record_pack(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.unpack_records(raw.read_raw(spark, path), FEED_SCHEMAS["order_feed"])
 
 
+# Change-feed streams ----------------------------------------------------------
+
+def _cdc(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    root = new_run_folder(spark, "cdc")
+    store = TableStore(spark, root)
+    changes = cdc.read_feed_stream(spark, source_dir, ENTITIES[entity].feed)
+    query = cdc.stream_cdc_upsert(spark, changes, entity, store, f"{root}/_checkpoints/{entity}")
+    query.awaitTermination()
+    return cdc.StateTable(spark, store, entity).current()
+
+
+def stream_cdc_upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order change feed, streamed, folded into one current row per order."""
+    return _cdc(spark, source_dir, "orders")
+
+
+def stream_cdc_upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer change feed, streamed, folded into one row per customer."""
+    return _cdc(spark, source_dir, "customers")
+
+
+def stream_cdc_upsert_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line change feed, streamed, folded into one row per line."""
+    return _cdc(spark, source_dir, "order_items")
+
+
+def stream_cdc_upsert_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment change feed, streamed, folded into one row per payment."""
+    return _cdc(spark, source_dir, "order_payments")
+
+
+def stream_cdc_upsert_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review change feed, streamed, folded into one row per review id."""
+    return _cdc(spark, source_dir, "order_reviews")
+
+
+def stream_cdc_upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product change feed, streamed, folded into one typed row per product."""
+    return _cdc(spark, source_dir, "products")
+
+
+def stream_cdc_upsert_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller change feed, streamed, folded into one row per seller."""
+    return _cdc(spark, source_dir, "sellers")
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and getattr(value, "__module__", None) == __name__
            and not name.startswith("_")]

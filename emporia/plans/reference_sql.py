@@ -330,3 +330,69 @@ FROM (SELECT f.*, row_number() OVER (PARTITION BY rate_date ORDER BY fetched_at,
         AND rate_date >= (SELECT coalesce(max(rate_date) + 1, DATE '2016-01-02') FROM rate_feed)
         AND rate_date <= DATE '2019-01-02' - 1)
 WHERE n = 1"""
+
+# Change-feed streams folded to current state ------------------------------------
+
+_ORDER_RAW_ORDER = ["created_at", "_stg_load_time", "_stg_file_name", "customer_id",
+                    "order_status", *_MILESTONES]
+
+CURRENT_ORDERS_WITH_LINEAGE = (
+    "SELECT order_id, customer_id, order_status, "
+    + ", ".join(_parsed_time(c) for c in _MILESTONES)
+    + ", created_at, _stg_load_time, _stg_file_name FROM ("
+    + _latest("order_feed", "order_id", _ORDER_RAW_ORDER, "WHERE order_id IS NOT NULL") + ")")
+
+CURRENT_ORDER_ITEMS_WITH_LINEAGE = (
+    "SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, "
+    "freight_value, _stg_load_time, _stg_file_name FROM ("
+    + _latest("order_item_feed", "order_id, order_item_id",
+              ["_stg_load_time", "_stg_file_name", "product_id", "seller_id",
+               "shipping_limit_date", "price", "freight_value"]) + ")")
+
+CURRENT_PAYMENTS_WITH_LINEAGE = (
+    "SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value, "
+    "_stg_load_time, _stg_file_name FROM ("
+    + _latest("payment_feed", "order_id, payment_sequential",
+              ["_stg_load_time", "_stg_file_name", "payment_type", "payment_installments",
+               "payment_value"]) + ")")
+
+CURRENT_REVIEWS_WITH_LINEAGE = (
+    "SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, "
+    "review_creation_date, review_answer_timestamp, created_at, _stg_load_time, "
+    "_stg_file_name FROM ("
+    + _latest("review_feed", "review_id",
+              ["created_at", "_stg_load_time", "_stg_file_name", "order_id", "review_score",
+               "review_comment_title", "review_comment_message", "review_creation_date",
+               "review_answer_timestamp"], "WHERE review_id IS NOT NULL") + ")")
+
+CURRENT_PRODUCTS_WITH_LINEAGE = (
+    "SELECT product_id, product_category_name, "
+    + _number("product_name_lenght", "product_name_length", "DECIMAL(38,0)", True) + ", "
+    + _number("product_description_lenght", "product_description_length", "DECIMAL(38,0)",
+              True) + ", "
+    + _number("product_photos_qty", "product_photos_qty", "DECIMAL(38,0)", True) + ", "
+    + ", ".join(_number(c, c, "DECIMAL(10,2)", False) for c in
+                ["product_weight_g", "product_length_cm", "product_height_cm",
+                 "product_width_cm"])
+    + ", _stg_load_time, _stg_file_name FROM ("
+    + _latest("product_feed", "product_id",
+              ["_stg_load_time", "_stg_file_name", "product_category_name",
+               "product_name_lenght", "product_description_lenght", "product_photos_qty",
+               "product_weight_g", "product_length_cm", "product_height_cm",
+               "product_width_cm"], "WHERE product_id IS NOT NULL") + ")")
+
+# Landed files ingested into raw tables ------------------------------------------
+
+_FEED_FILES = " UNION ALL ".join(
+    f"SELECT _stg_file_name FROM {feed}" for feed in
+    ["order_feed", "order_item_feed", "payment_feed", "review_feed", "customer_feed",
+     "product_feed", "seller_feed"])
+
+RECORDS_PER_LANDED_FILE = f"""SELECT split_part(_stg_file_name, '/', 1) AS entity,
+  _stg_file_name AS file_name, count(*) AS rows
+FROM ({_FEED_FILES}) GROUP BY _stg_file_name"""
+
+RECORDS_PER_RELOADED_FILE = """SELECT split_part(_stg_file_name, '/', 1) AS entity,
+  _stg_file_name AS file_name, count(*) AS rows
+FROM (SELECT _stg_file_name FROM order_item_feed
+      UNION ALL SELECT _stg_file_name FROM payment_feed) GROUP BY _stg_file_name"""

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.entities import BY_EVENT_TIME, ENTITIES, SILVER_LOADED_AT, Entity
-from emporia.functions import audit_stamp, title_case
+from emporia.functions import audit_stamp, safe_timestamp, title_case
 from emporia.operators import (
     incremental_by_event_time,
     incremental_by_load_time,
     latest_per_key,
     merge_upsert,
 )
-from emporia.plans.bronze import order_columns, product_columns, stg_exchange_rates
+from emporia.plans.bronze import ORDER_MILESTONES, product_columns, stg_exchange_rates
 
 
 def _has_keys(entity: Entity):
@@ -34,23 +34,30 @@ def _has_keys(entity: Entity):
     return cond
 
 
-def current_columns(entity: Entity, latest: DataFrame) -> DataFrame:
-    """The cleaned business columns of chosen rows (no lineage columns)."""
+def cleaned_columns(entity: Entity) -> list:
+    """The cleaning projection of an entity's chosen rows: its business
+    columns, re-typed or tidied where the entity needs it."""
     name = entity.name
     if name == "customers":
-        return latest.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                             title_case("customer_city").alias("customer_city"),
-                             "customer_state", "created_at")
+        return ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
+                title_case("customer_city").alias("customer_city"), "customer_state",
+                "created_at"]
     if name == "sellers":
-        return latest.select("seller_id", "seller_zip_code_prefix",
-                             title_case("seller_city").alias("seller_city"), "seller_state")
+        return ["seller_id", "seller_zip_code_prefix",
+                title_case("seller_city").alias("seller_city"), "seller_state"]
     if name == "orders":
-        return latest.select(*order_columns(latest))
+        return ["order_id", "customer_id", "order_status",
+                *[safe_timestamp(c).alias(c) for c in ORDER_MILESTONES], "created_at"]
     if name == "products":
-        return latest.select(*product_columns())
+        return product_columns()
     if name == "exchange_rates":
-        return latest.select("rate_date", "base_currency", "target_currency", "rate")
-    return latest.select(*[c for c in entity.business_columns])
+        return ["rate_date", "base_currency", "target_currency", "rate"]
+    return list(entity.business_columns)
+
+
+def current_columns(entity: Entity, latest: DataFrame) -> DataFrame:
+    """The cleaned business columns of chosen rows (no lineage columns)."""
+    return latest.select(*cleaned_columns(entity))
 
 
 def new_rows(entity: Entity, rows: DataFrame, target: DataFrame | None) -> DataFrame:

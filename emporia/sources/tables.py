@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-class _FileSystem:
+class HadoopFiles:
     """Thin access to the Hadoop file system behind a path."""
 
     def __init__(self, spark: SparkSession):
@@ -46,12 +46,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark)
+        self._fs = HadoopFiles(spark)
 
     def table_path(self, namespace: str, name: str) -> str:
         return f"{self.root}/{namespace}/{name}"
 
-    def _versions(self, namespace: str, name: str) -> list[int]:
+    def versions(self, namespace: str, name: str) -> list[int]:
         found = []
         for entry in self._fs.list_names(self.table_path(namespace, name)):
             m = _VERSION.match(entry)
@@ -62,7 +62,7 @@ class TableStore:
     def current_path(self, namespace: str, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
         base = self.table_path(namespace, name)
-        for version in reversed(self._versions(namespace, name)):
+        for version in reversed(self.versions(namespace, name)):
             folder = f"{base}/v{version:06d}"
             if self._fs.exists(f"{folder}/_SUCCESS"):
                 return folder
@@ -78,7 +78,7 @@ class TableStore:
 
     def write(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Store ``df`` as the table's next version and return it read back."""
-        versions = self._versions(namespace, name)
+        versions = self.versions(namespace, name)
         folder = f"{self.table_path(namespace, name)}/v{(versions[-1] + 1 if versions else 1):06d}"
         df.write.mode("errorifexists").parquet(folder)
         return self.spark.read.parquet(folder)
