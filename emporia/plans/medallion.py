@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,15 @@ class Medallion:
 
     ``raw_reader(entity)`` returns an entity's raw table; by default the
     feeds of ``source_dir``. ``at`` is the run time stamped on every table
-    (the clock, fixed once per run, when not given).
+    (the clock, fixed once per run, when not given). ``threads`` independent
+    tables are built at a time.
     """
 
     def __init__(self, spark: SparkSession, store: TableStore, source_dir: str | None = None,
                  at: dt.datetime | None = None,
-                 raw_reader: Callable[[str], DataFrame] | None = None):
+                 raw_reader: Callable[[str], DataFrame] | None = None, threads: int = 4):
         self.spark = spark
+        self.threads = threads
         self.store = store
         self.at = at or now_utc()
         if raw_reader is None:
@@ -97,8 +100,27 @@ class Medallion:
                                          s("exchange_rates"), self.at)
         raise KeyError(mart)
 
+    def build(self, entities=ENTITY_ORDER, marts=MARTS) -> None:
+        """Build silver tables, then marts, submitting independent tables as
+        concurrent Spark jobs (``threads`` at a time) so small tables do not
+        leave the cluster idle between jobs."""
+        todo = [e for e in entities if e not in self._silver]
+        with ThreadPoolExecutor(self.threads) as pool:
+            built = list(pool.map(
+                lambda e: self.store.write(silver.silver_model(e, self.raw(e), self.at),
+                                           SILVER, e), todo))
+        self._silver.update(zip(todo, built))
+        first = [m for m in marts if m != "dim_customers" and m not in self._gold]
+        with ThreadPoolExecutor(self.threads) as pool:
+            stored = list(pool.map(
+                lambda m: self.store.write(self._build_mart(m), GOLD, m), first))
+        self._gold.update(zip(first, stored))
+        for mart in marts:
+            self.gold(mart)
+
     def objects(self) -> dict[str, DataFrame]:
         """Every built object by name: staging views, silver tables and marts."""
+        self.build()
         out: dict[str, DataFrame] = {}
         for entity in ENTITY_ORDER:
             out[f"stg_{entity}"] = self.staged(entity)
