@@ -57,7 +57,7 @@ def safe_timestamp(text: ColumnOrName) -> Column:
     day = F.regexp_extract(s, TIMESTAMP_TEXT, 1)
     clock = F.regexp_extract(s, TIMESTAMP_TEXT, 2)
     literal = F.when(
-        s.rlike(TIMESTAMP_TEXT),
+        day != "",
         F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock)),
     )
     return literal.try_cast("timestamp_ntz")

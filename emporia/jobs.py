@@ -214,6 +214,7 @@ def order_status_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows against current rows, per entity."""
     m = _medallion(spark, source_dir)
+    m.build(ENTITY_ORDER, marts=())
     return reports.load_reconciliation({e: (m.raw(e), m.silver(e)) for e in ENTITY_ORDER})
 
 

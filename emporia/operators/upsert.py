@@ -31,17 +31,21 @@ def _without_keys_of(target: DataFrame, other: DataFrame, keys: Sequence[str],
 
 
 def merge_upsert(target: DataFrame | None, updates: DataFrame, keys: Sequence[str],
-                 null_safe: bool = True) -> DataFrame:
+                 null_safe: bool = True, update_keys: DataFrame | None = None) -> DataFrame:
     """Type-1 upsert: rows of ``updates`` replace target rows with equal keys,
     the rest are added, and no target row is deleted.
 
     ``updates`` must hold one row per key. With ``null_safe`` a NULL key part
     matches NULL, so a row keyed on NULL is replaced rather than added twice.
     The first run (``target`` is None) is the updates themselves.
+    ``update_keys``, when given, holds the same key set as ``updates`` but is
+    cheaper to compute (for example the distinct keys of the rows the
+    updates were chosen from), so the updates' plan runs only once.
     """
     if target is None:
         return updates
-    kept = _without_keys_of(target, updates, keys, null_safe)
+    kept = _without_keys_of(target, updates if update_keys is None else update_keys, keys,
+                            null_safe)
     return kept.unionByName(updates.select(*target.columns))
 
 

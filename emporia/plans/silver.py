@@ -67,12 +67,17 @@ def new_rows(entity: Entity, rows: DataFrame, target: DataFrame | None) -> DataF
     return incremental_by_load_time(rows, target)
 
 
-def latest_versions(entity: Entity, raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Latest landed row per key among the rows this run takes (uncleaned)."""
+def rows_taken(entity: Entity, raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """The raw rows a run takes: keyed (where required) and past the mark."""
     rows = stg_exchange_rates(raw) if entity.name == "exchange_rates" else raw
     if entity.drop_null_keys:
         rows = rows.where(_has_keys(entity))
-    rows = new_rows(entity, rows, target)
+    return new_rows(entity, rows, target)
+
+
+def latest_versions(entity: Entity, raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Latest landed row per key among the rows this run takes (uncleaned)."""
+    rows = rows_taken(entity, raw, target)
     return latest_per_key(rows, entity.keys, entity.order_columns(rows.columns))
 
 
@@ -86,9 +91,13 @@ def silver_model(entity: Entity | str, raw: DataFrame, at: dt.datetime | None =
     deleted. Composite keys that may hold NULLs match NULL to NULL.
     """
     entity = ENTITIES[entity] if isinstance(entity, str) else entity
-    latest = latest_versions(entity, raw, target)
+    rows = rows_taken(entity, raw, target)
+    latest = latest_per_key(rows, entity.keys, entity.order_columns(rows.columns))
     current = current_columns(entity, latest).withColumn(SILVER_LOADED_AT, audit_stamp(at))
-    return merge_upsert(target, current, entity.keys, null_safe=not entity.drop_null_keys)
+    if target is None:
+        return current
+    return merge_upsert(target, current, entity.keys, null_safe=not entity.drop_null_keys,
+                        update_keys=rows.select(*entity.keys).distinct())
 
 
 def silver_customers(raw, at=None, target=None):
