@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia.entities import ENTITIES, FEED_SCHEMAS, FILE_NAME, LOAD_TIME, Entity
 from emporia.operators import latest_per_key
+from emporia.operators.upsert import key_match
 from emporia.plans.silver import cleaned_columns
 from emporia.sources.feeds import feed_path
 from emporia.sources.tables import TableStore, HadoopFiles
@@ -57,7 +58,9 @@ def fold(entity: Entity, state: DataFrame | None, changes: DataFrame) -> DataFra
 
     Within the batch the latest version is chosen over the landed values and
     then cleaned; against the state it is compared on the ordering columns
-    the state keeps.
+    the state keeps. Stored rows whose key the batch does not carry pass
+    through an anti join untouched, so only the batch's keys are re-ranked
+    and the state itself is never sorted.
     """
     batch = changes.where(_has_keys(entity)) if entity.drop_null_keys else changes
     latest = latest_per_key(batch, entity.keys, entity.order_columns(batch.columns))
@@ -65,10 +68,16 @@ def fold(entity: Entity, state: DataFrame | None, changes: DataFrame) -> DataFra
         .select(*state_columns(entity))
     if state is None:
         return cleaned
-    both = state.select(*state_columns(entity)).unionByName(cleaned)
+    state = state.select(*state_columns(entity))
+    batch_keys = batch.select(*entity.keys).distinct()
+    null_safe = not entity.drop_null_keys
+    untouched = state.join(batch_keys, key_match(state, batch_keys, entity.keys, null_safe),
+                           "left_anti")
+    touched = state.join(batch_keys, key_match(state, batch_keys, entity.keys, null_safe),
+                         "left_semi")
     order = list(entity.latest_by) + [c for c in state_columns(entity)
                                       if c not in entity.latest_by and c not in entity.keys]
-    return latest_per_key(both, entity.keys, order)
+    return untouched.unionByName(latest_per_key(touched.unionByName(cleaned), entity.keys, order))
 
 
 class StateTable:
