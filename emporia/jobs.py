@@ -404,16 +404,13 @@ def append_fetched_rates(spark: SparkSession, raw_path: str, payloads: DataFrame
 
     Returns the appended rows; writes nothing when the range is empty.
     """
-    raw = spark.read.parquet(raw_path)
-    stamp = rates.load_time_after(raw, at or now_utc())
-    rows = rates.rates_to_append(raw, payloads, today)
-    if rows.isEmpty():
-        return rows
-    rows.withColumn("_loaded_at", F.lit(stamp).cast("timestamp")) \
-        .write.mode("append").parquet(raw_path)
-    return spark.read.parquet(raw_path) \
-        .where(F.col("_loaded_at") == F.lit(stamp).cast("timestamp")) \
-        .select("rate_date", "base_currency", "target_currency", "rate")
+    raw_rates = spark.read.parquet(raw_path)
+    appended = rates.rates_incremental_append(raw_path, raw_rates, payloads, today,
+                                              at or now_utc())
+    columns = ["rate_date", "base_currency", "target_currency", "rate"]
+    if appended is None:
+        return rates.rates_to_append(raw_rates, payloads, today).select(*columns)
+    return spark.read.parquet(raw_path).where(appended).select(*columns)
 
 
 def load_exchange_rates(spark: SparkSession, source_dir: str,

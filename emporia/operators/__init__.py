@@ -9,6 +9,7 @@ from emporia.operators.checks import (
     check_unique,
 )
 from emporia.operators.dedup import first_per_key, latest_per_key
+from emporia.operators.joins import left_join_lookup, left_join_rollups
 from emporia.operators.incremental import incremental_by_event_time, incremental_by_load_time
 from emporia.operators.rollups import (
     customer_order_stats,
@@ -36,6 +37,8 @@ __all__ = [
     "incremental_by_load_time",
     "insert_if_absent",
     "item_rollup",
+    "left_join_lookup",
+    "left_join_rollups",
     "latest_per_key",
     "merge_upsert",
     "payment_rollup",

@@ -35,6 +35,8 @@ from emporia.operators import (
     asof_join,
     customer_order_stats,
     item_rollup,
+    left_join_lookup,
+    left_join_rollups,
     payment_rollup,
     product_stats,
     review_rollup,
@@ -56,11 +58,10 @@ def fact_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame,
     Day counts are calendar days from purchase to actual and to estimated
     delivery. Orders without items, payments or a known customer keep NULLs.
     """
-    enriched = (orders
-                .join(item_rollup(items), "order_id", "left")
-                .join(payment_rollup(payments), "order_id", "left")
-                .join(customers.select("customer_id", "customer_city", "customer_state"),
-                      "customer_id", "left"))
+    rolled = left_join_rollups(orders, [item_rollup(items), payment_rollup(payments)],
+                               "order_id")
+    enriched = left_join_lookup(rolled, customers, "customer_id",
+                                ["customer_city", "customer_state"])
     return enriched.select(
         *[c for c in FACT_ORDERS_COLUMNS[:9]],
         day_diff("order_purchase_timestamp", "order_delivered_customer_date")
@@ -80,7 +81,7 @@ def dim_customers(customers: DataFrame, fact_orders_table: DataFrame,
     from spend before that default (at least 1000 is High, at least 500 Mid).
     """
     stats = customer_order_stats(fact_orders_table)
-    joined = customers.join(stats, "customer_id", "left")
+    joined = left_join_rollups(customers, [stats], "customer_id")
     return joined.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state",
         null_default("total_orders", 0).cast("bigint").alias("total_orders"),
@@ -102,8 +103,9 @@ def fact_product_performance(products: DataFrame, items: DataFrame, reviews: Dat
     Unsold products keep NULL measures and fall in the lowest tier.
     """
     stats = product_stats(items, review_rollup(reviews))
-    joined = products.select("product_id", "product_category_name", "product_weight_g") \
-        .join(stats, "product_id", "left")
+    joined = left_join_rollups(
+        products.select("product_id", "product_category_name", "product_weight_g"), [stats],
+        "product_id")
     return joined.select(
         "product_id", "product_category_name", "product_weight_g", "total_orders",
         "total_units_sold", "total_revenue", "avg_price", "total_freight",

@@ -72,3 +72,22 @@ def load_time_after(raw_rates: DataFrame, at: dt.datetime) -> dt.datetime:
         return at
     latest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
     return max(at, latest + dt.timedelta(seconds=1))
+
+
+def rates_incremental_append(raw_rates_path: str, raw_rates: DataFrame, payloads: DataFrame,
+                             today: dt.date, at: dt.datetime, base: str = "BRL",
+                             target: str = "USD"):
+    """Append rates dated after the raw table's last date through yesterday
+    to the raw rate table at ``raw_rates_path``, stamped with a load time
+    later than every loaded one.
+
+    Returns the load time used, as a filter on the appended rows, or None
+    when the range holds no rate and nothing was written.
+    """
+    stamp = load_time_after(raw_rates, at)
+    rows = rates_to_append(raw_rates, payloads, today, base, target)
+    if rows.isEmpty():
+        return None
+    rows.withColumn("_loaded_at", F.lit(stamp).cast("timestamp")) \
+        .write.mode("append").parquet(raw_rates_path)
+    return F.col("_loaded_at") == F.lit(stamp).cast("timestamp")
