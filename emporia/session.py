@@ -24,6 +24,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for runs over many terabytes: start from many shuffle
+# partitions and let adaptive execution coalesce them to about 128 MB each,
+# split skewed partitions of joins, and read files in 256 MB splits.
+LARGE_RUN_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "emporia",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
