@@ -9,6 +9,7 @@ written next to the source tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +202,11 @@ def daily_revenue_usd(spark: SparkSession, source_dir: str, days: int = 100) ->
     return reports.daily_revenue(_medallion(spark, source_dir).gold("fact_revenue_usd"), days)
 
 
+def daily_revenue_usd_last10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and revenue for the ten latest order dates."""
+    return daily_revenue_usd(spark, source_dir, 10)
+
+
 def latest_rates_top10(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most recent raw rate rows."""
     return reports.latest_rates(read_feed(spark, source_dir, "rate_feed"), 10)
@@ -338,14 +344,20 @@ def incremental_silver_refresh(spark: SparkSession, source_dir: str,
     store = TableStore(spark, new_run_folder(spark, "incremental"))
     at = at or now_utc()
     raws = {e: read_feed(spark, source_dir, ENTITIES[e].feed) for e in ENTITY_ORDER}
-    first = {}
-    for e in ENTITY_ORDER:
-        built = incremental.incremental_refresh(
-            store, e, incremental.loaded_by(raws[e], e, cutoff), cutoff)
-        first[e] = built.count()
+
+    def first_build(entity: str) -> int:
+        loaded = incremental.loaded_by(raws[entity], entity, cutoff)
+        return incremental.incremental_refresh(store, entity, loaded, cutoff).count()
+
+    def refresh(entity: str) -> DataFrame:
+        return incremental.incremental_refresh(store, entity, raws[entity], at)
+
+    with ThreadPoolExecutor(4) as pool:
+        first = dict(zip(ENTITY_ORDER, pool.map(first_build, ENTITY_ORDER)))
+        refreshed = dict(zip(ENTITY_ORDER, pool.map(refresh, ENTITY_ORDER)))
     m = Medallion(spark, store, at=at, raw_reader=lambda e: raws[e])
     for e in ENTITY_ORDER:
-        m.use_silver(e, incremental.incremental_refresh(store, e, raws[e], at))
+        m.use_silver(e, refreshed[e])
     m.quality_report().collect()
     return incremental.refresh_summary(store, list(ENTITY_ORDER), first, at)
 

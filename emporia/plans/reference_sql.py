@@ -235,6 +235,8 @@ LATEST_DAILY_REVENUE = _with(_CURRENT_ORDERS, _CURRENT_PAYMENTS, _CURRENT_RATES,
   round(sum(total_brl), 2) AS total_brl, round(sum(total_usd), 2) AS total_usd
 FROM revenue GROUP BY order_date ORDER BY order_date DESC LIMIT 100"""
 
+LATEST_TEN_DAYS_REVENUE = LATEST_DAILY_REVENUE.replace("LIMIT 100", "LIMIT 10")
+
 LATEST_RAW_RATES = """SELECT rate_date, base_currency, target_currency, rate, _loaded_at
 FROM rate_feed ORDER BY rate_date DESC, _loaded_at DESC LIMIT 10"""
 

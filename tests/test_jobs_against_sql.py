@@ -26,6 +26,7 @@ CASES = [
     (jobs.segment_distribution, sql.CUSTOMERS_PER_SEGMENT),
     (jobs.tier_revenue, sql.REVENUE_PER_TIER),
     (jobs.daily_revenue_usd, sql.LATEST_DAILY_REVENUE),
+    (jobs.daily_revenue_usd_last10, sql.LATEST_TEN_DAYS_REVENUE),
     (jobs.latest_rates_top10, sql.LATEST_RAW_RATES),
     (jobs.order_status_domain, sql.CURRENT_ORDER_STATUSES),
     (jobs.load_reconciliation, sql.RAW_AGAINST_CURRENT_ROWS),
