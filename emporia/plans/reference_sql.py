@@ -398,3 +398,77 @@ RECORDS_PER_RELOADED_FILE = """SELECT split_part(_stg_file_name, '/', 1) AS enti
   _stg_file_name AS file_name, count(*) AS rows
 FROM (SELECT _stg_file_name FROM order_item_feed
       UNION ALL SELECT _stg_file_name FROM payment_feed) GROUP BY _stg_file_name"""
+
+# Marts, without the run-time stamp and the title-cased city ---------------------
+
+_ITEM_TOTALS = """item_totals AS (SELECT order_id, count(order_item_id) AS total_items,
+  sum(price) AS total_price, sum(freight_value) AS total_freight FROM cur_items
+  GROUP BY order_id)"""
+
+_PAYMENT_TOTALS = """payment_totals AS (SELECT order_id,
+  sum(payment_value) AS total_payment_value, max(payment_type) AS payment_type,
+  count(payment_sequential) AS total_payment_installments FROM cur_payments GROUP BY order_id)"""
+
+_ORDER_FACT = """order_fact AS (
+  SELECT o.order_id, o.customer_id, c.customer_state, o.order_status,
+         o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_customer_date,
+         o.order_estimated_delivery_date,
+         datediff('day', CAST(o.order_purchase_timestamp AS DATE),
+                  CAST(o.order_delivered_customer_date AS DATE)) AS actual_delivery_days,
+         datediff('day', CAST(o.order_purchase_timestamp AS DATE),
+                  CAST(o.order_estimated_delivery_date AS DATE)) AS estimated_delivery_days,
+         i.total_items, i.total_price, i.total_freight, p.total_payment_value, p.payment_type,
+         p.total_payment_installments
+  FROM cur_orders o
+  LEFT JOIN item_totals i ON o.order_id = i.order_id
+  LEFT JOIN payment_totals p ON o.order_id = p.order_id
+  LEFT JOIN cur_customers c ON o.customer_id = c.customer_id)"""
+
+ORDER_FACT_ROWS = _with(_CURRENT_ORDERS, _CURRENT_CUSTOMERS, _CURRENT_ITEMS, _CURRENT_PAYMENTS,
+                        _ITEM_TOTALS, _PAYMENT_TOTALS, _ORDER_FACT) + "SELECT * FROM order_fact"
+
+CUSTOMER_DIMENSION_ROWS = _with(
+    _CURRENT_ORDERS, _CURRENT_CUSTOMERS, _CURRENT_ITEMS, _CURRENT_PAYMENTS, _ITEM_TOTALS,
+    _PAYMENT_TOTALS, _ORDER_FACT,
+    """stats AS (SELECT customer_id, count(*) AS total_orders,
+  sum(total_payment_value) AS total_spent,
+  """ + _exact_mean("total_payment_value", 6, "avg_order_value") + """,
+  min(order_purchase_timestamp) AS first_order_date,
+  max(order_purchase_timestamp) AS last_order_date,
+  avg(actual_delivery_days) AS avg_delivery_days FROM order_fact GROUP BY customer_id)""") + """
+SELECT c.customer_id, c.customer_unique_id, c.customer_state,
+  coalesce(s.total_orders, 0) AS total_orders, coalesce(s.total_spent, 0) AS total_spent,
+  coalesce(s.avg_order_value, 0) AS avg_order_value, s.first_order_date, s.last_order_date,
+  coalesce(s.avg_delivery_days, 0) AS avg_delivery_days,
+  CASE WHEN s.total_spent >= 1000 THEN 'High Value' WHEN s.total_spent >= 500 THEN 'Mid Value'
+       ELSE 'Low Value' END AS customer_segment
+FROM cur_customers c LEFT JOIN stats s ON c.customer_id = s.customer_id"""
+
+PRODUCT_PERFORMANCE_ROWS = _with(_CURRENT_ITEMS, _CURRENT_REVIEWS, _CURRENT_PRODUCTS) + """
+SELECT p.product_id, p.product_category_name,
+  """ + _number("p.product_weight_g", "product_weight_g", "DECIMAL(10,2)", False) + """,
+  s.total_orders, s.total_units_sold, s.total_revenue, s.avg_price, s.total_freight,
+  round(s.avg_review_score, 2) AS avg_review_score,
+  CASE WHEN s.total_revenue >= 10000 THEN 'Top Performer'
+       WHEN s.total_revenue >= 5000 THEN 'Mid Performer' ELSE 'Low Performer' END
+    AS performance_tier
+FROM cur_products p
+LEFT JOIN (SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders,
+  sum(i.order_item_id) AS total_units_sold, sum(i.price) AS total_revenue,
+  """ + _exact_mean("i.price", 6, "avg_price") + """,
+  sum(i.freight_value) AS total_freight, avg(r.avg_review_score) AS avg_review_score
+  FROM cur_items i
+  LEFT JOIN (SELECT order_id, avg(review_score) AS avg_review_score FROM cur_reviews
+             GROUP BY order_id) r ON i.order_id = r.order_id
+  GROUP BY i.product_id) s ON p.product_id = s.product_id"""
+
+DELIVERED_REVENUE_ROWS = _with(_CURRENT_ORDERS, _CURRENT_PAYMENTS, _CURRENT_RATES) + """
+SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp,
+  CAST(o.order_purchase_timestamp AS DATE) AS order_date, t.total_brl, r.rate AS brl_to_usd,
+  round(t.total_brl * CAST(r.rate AS DECIMAL(18,6)), 2) AS total_usd
+FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
+      AND order_purchase_timestamp IS NOT NULL) o
+JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
+      GROUP BY order_id HAVING sum(payment_value) IS NOT NULL) t ON o.order_id = t.order_id
+ASOF LEFT JOIN (SELECT rate_date, rate FROM cur_rates WHERE rate_date IS NOT NULL) r
+  ON CAST(o.order_purchase_timestamp AS DATE) >= r.rate_date"""

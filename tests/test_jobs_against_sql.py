@@ -67,3 +67,47 @@ def _current_customers_sql(duck):
 def test_silver_customers_matches_sql_apart_from_city(spark, small_dir, duck):
     got = jobs.silver_customers(spark, small_dir).drop("customer_city", "_silver_loaded_at")
     assert as_bag(got.collect()) == as_bag(_current_customers_sql(duck))
+
+
+def _without_lineage(query: str) -> str:
+    return f"SELECT * EXCLUDE (_stg_load_time, _stg_file_name) FROM ({query})"
+
+
+# (job, SQL, job columns left out): the run-time stamp is never comparable,
+# and DuckDB has no title case for city names.
+PARTIAL_CASES = [
+    (jobs.silver_orders, _without_lineage(sql.CURRENT_ORDERS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.silver_order_items, _without_lineage(sql.CURRENT_ORDER_ITEMS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.silver_order_payments, _without_lineage(sql.CURRENT_PAYMENTS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.silver_order_reviews, _without_lineage(sql.CURRENT_REVIEWS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.silver_products, _without_lineage(sql.CURRENT_PRODUCTS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.silver_exchange_rates,
+     "SELECT rate_date, base_currency, target_currency, rate FROM ("
+     + sql._latest("rate_feed", "rate_date",
+                   ["_loaded_at", "base_currency", "target_currency", "rate"]) + ")",
+     ["_silver_loaded_at"]),
+    (jobs.silver_sellers,
+     "SELECT seller_id, seller_zip_code_prefix, seller_state FROM ("
+     + sql._latest("seller_feed", "seller_id",
+                   ["_stg_load_time", "_stg_file_name", "seller_zip_code_prefix", "seller_city",
+                    "seller_state"], "WHERE seller_id IS NOT NULL") + ")",
+     ["seller_city", "_silver_loaded_at"]),
+    (jobs.fact_orders, sql.ORDER_FACT_ROWS, ["customer_city", "_gold_loaded_at"]),
+    (jobs.dim_customers, sql.CUSTOMER_DIMENSION_ROWS, ["customer_city", "_gold_loaded_at"]),
+    (jobs.fact_product_performance, sql.PRODUCT_PERFORMANCE_ROWS, ["_gold_loaded_at"]),
+    (jobs.fact_revenue_usd, sql.DELIVERED_REVENUE_ROWS, ["_gold_loaded_at"]),
+]
+
+
+@pytest.mark.parametrize("job,query,dropped", PARTIAL_CASES,
+                         ids=[c[0].__name__ for c in PARTIAL_CASES])
+def test_job_matches_sql_on_comparable_columns(spark, small_dir, duck, job, query, dropped):
+    got = job(spark, small_dir).drop(*dropped)
+    want = duck.execute(query)
+    assert got.columns == [d[0] for d in want.description]
+    assert as_bag(got.collect()) == as_bag(want.fetchall())
