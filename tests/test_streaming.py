@@ -68,3 +68,14 @@ def test_replayed_batch_recomputes_the_same_version(spark, small_dir, scratch_di
     table.write(cdc.fold(entity, table.read_before(2), early), 2)
     assert as_bag(table.current().collect()) == once
     assert once == as_bag(_batch_result(spark, small_dir, "orders").collect())
+
+
+def test_streamed_customers_and_sellers_equal_the_batch_build(spark, small_dir):
+    from emporia import jobs
+
+    for stream_job, batch_job in [(jobs.stream_cdc_upsert_customers, jobs.silver_customers),
+                                  (jobs.stream_cdc_upsert_sellers, jobs.silver_sellers)]:
+        streamed = stream_job(spark, small_dir).drop("_stg_load_time", "_stg_file_name")
+        built = batch_job(spark, small_dir).drop("_silver_loaded_at")
+        assert streamed.columns == built.columns
+        assert as_bag(streamed.collect()) == as_bag(built.collect())
