@@ -28,8 +28,8 @@ PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _WORD_MARK = "\ue000"
 
 # Characters after which a new word starts besides a space: any other
-# whitespace and any punctuation except the apostrophe.
-_WORD_DELIMITERS = r"([\p{P}\s&&[^' ]])"
+# whitespace or Unicode separator, and any punctuation except the apostrophe.
+_WORD_DELIMITERS = r"([\p{P}\p{Z}\s&&[^' ]])"
 
 
 def _col(c: ColumnOrName) -> Column:
