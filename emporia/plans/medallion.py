@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.entities import ENTITIES
+from emporia.operators import table_row_counts
 from emporia.plans import bronze, gold, quality, silver
 from emporia.sources.feeds import read_feed
 from emporia.sources.tables import TableStore
@@ -143,13 +144,7 @@ class Medallion:
         report = quality.quality_report(objects).collect()
         if fail_on_error:
             quality.assert_passed(report)
-        parts = []
-        for name, df in objects.items():
-            layer = BRONZE if name.startswith("stg_") else SILVER if name.startswith(
-                "silver_") else GOLD
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        counts = table_row_counts(objects)
+        layer = (F.when(F.col("table_name").startswith("stg_"), BRONZE)
+                 .when(F.col("table_name").startswith("silver_"), SILVER).otherwise(GOLD))
+        return counts.select(layer.alias("layer"), "table_name", "row_count")
