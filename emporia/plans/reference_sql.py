@@ -472,3 +472,100 @@ JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
       GROUP BY order_id HAVING sum(payment_value) IS NOT NULL) t ON o.order_id = t.order_id
 ASOF LEFT JOIN (SELECT rate_date, rate FROM cur_rates WHERE rate_date IS NOT NULL) r
   ON CAST(o.order_purchase_timestamp AS DATE) >= r.rate_date"""
+
+# The quality suite and the refresh summary over all objects --------------------
+
+_CUSTOMER_STATS = """customer_stats AS (SELECT customer_id,
+  sum(total_payment_value) AS total_spent FROM order_fact GROUP BY customer_id)"""
+
+_OBJECTS = [
+    f"stg_orders AS ({STAGED_ORDERS})",
+    f"stg_customers AS ({STAGED_CUSTOMERS})",
+    f"stg_order_items AS ({STAGED_ORDER_ITEMS})",
+    f"stg_order_payments AS ({STAGED_ORDER_PAYMENTS})",
+    f"stg_order_reviews AS ({STAGED_ORDER_REVIEWS})",
+    f"stg_products AS ({STAGED_PRODUCTS})",
+    f"stg_sellers AS ({STAGED_SELLERS})",
+    f"stg_exchange_rates AS ({STAGED_EXCHANGE_RATES})",
+    _CURRENT_ORDERS, _CURRENT_CUSTOMERS, _CURRENT_ITEMS, _CURRENT_PAYMENTS, _CURRENT_REVIEWS,
+    _CURRENT_PRODUCTS, _CURRENT_SELLERS, _CURRENT_RATES,
+    "silver_orders AS (SELECT * FROM cur_orders)",
+    "silver_customers AS (SELECT * FROM cur_customers)",
+    "silver_order_items AS (SELECT * FROM cur_items)",
+    "silver_order_payments AS (SELECT * FROM cur_payments)",
+    "silver_order_reviews AS (SELECT * FROM cur_reviews)",
+    "silver_products AS (SELECT * FROM cur_products)",
+    "silver_sellers AS (SELECT * FROM cur_sellers)",
+    "silver_exchange_rates AS (SELECT * FROM cur_rates)",
+    _ITEM_TOTALS, _PAYMENT_TOTALS, _ORDER_FACT, _CUSTOMER_STATS,
+    "fact_orders AS (SELECT * FROM order_fact)",
+    """dim_customers AS (SELECT c.customer_id,
+  CASE WHEN s.total_spent >= 1000 THEN 'High Value' WHEN s.total_spent >= 500 THEN 'Mid Value'
+       ELSE 'Low Value' END AS customer_segment
+  FROM cur_customers c LEFT JOIN customer_stats s ON c.customer_id = s.customer_id)""",
+    """fact_product_performance AS (SELECT product_id FROM cur_products)""",
+    """fact_revenue_usd AS (
+  SELECT o.order_id, round(t.total_brl * CAST(r.rate AS DECIMAL(18,6)), 2) AS total_usd
+  FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
+        AND order_purchase_timestamp IS NOT NULL) o
+  JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
+        GROUP BY order_id HAVING sum(payment_value) IS NOT NULL) t ON o.order_id = t.order_id
+  ASOF LEFT JOIN (SELECT rate_date, rate FROM cur_rates WHERE rate_date IS NOT NULL) r
+    ON CAST(o.order_purchase_timestamp AS DATE) >= r.rate_date)""",
+]
+
+# The checks, one statement each: (object, column, check, failures).
+_NOT_NULL = [
+    ("stg_orders", "order_id"), ("stg_orders", "order_status"),
+    ("stg_customers", "customer_id"), ("stg_order_items", "order_id"),
+    ("stg_order_payments", "order_id"), ("stg_products", "product_id"),
+    ("stg_sellers", "seller_id"), ("stg_exchange_rates", "rate_date"),
+    ("stg_exchange_rates", "rate"), ("silver_orders", "order_id"),
+    ("silver_orders", "order_status"), ("silver_orders", "customer_id"),
+    ("silver_customers", "customer_id"), ("silver_sellers", "seller_id"),
+    ("silver_products", "product_id"), ("silver_exchange_rates", "rate_date"),
+    ("silver_exchange_rates", "rate"), ("fact_orders", "order_id"),
+    ("fact_orders", "customer_id"), ("dim_customers", "customer_id"),
+    ("fact_revenue_usd", "order_id"), ("fact_revenue_usd", "total_usd"),
+]
+_UNIQUE = [
+    ("silver_orders", "order_id"), ("silver_customers", "customer_id"),
+    ("silver_sellers", "seller_id"), ("silver_products", "product_id"),
+    ("silver_exchange_rates", "rate_date"), ("fact_orders", "order_id"),
+    ("dim_customers", "customer_id"), ("fact_revenue_usd", "order_id"),
+]
+_CHECKS = (
+    [f"SELECT '{t}', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM {t}"
+     for t, c in _NOT_NULL]
+    + [f"SELECT '{t}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {t} "
+       f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))" for t, c in _UNIQUE]
+    + ["SELECT 'silver_orders', 'order_status', 'accepted_values', count(DISTINCT order_status) "
+       "FILTER (WHERE order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable', "
+       "'invoiced', 'processing', 'created', 'approved')) FROM silver_orders",
+       "SELECT 'dim_customers', 'customer_segment', 'accepted_values', "
+       "count(DISTINCT customer_segment) FILTER (WHERE customer_segment NOT IN "
+       "('High Value', 'Mid Value', 'Low Value')) FROM dim_customers",
+       "SELECT 'silver_orders', 'customer_id', 'relationships', count(*) FROM silver_orders o "
+       "WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver_customers c "
+       "WHERE c.customer_id = o.customer_id)"]
+)
+
+QUALITY_SUITE_RESULTS = (
+    "WITH " + ",\n".join(_OBJECTS)
+    + "\nSELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM ("
+    + "\nUNION ALL ".join(_CHECKS)
+    + ") AS checks(table_name, column_name, check_name, failures)")
+
+_COUNTED = [("bronze", f"stg_{e}") for e in
+            ["customers", "orders", "order_items", "order_payments", "order_reviews",
+             "products", "sellers", "exchange_rates"]] + \
+    [("silver", f"silver_{e}") for e in
+     ["customers", "orders", "order_items", "order_payments", "order_reviews", "products",
+      "sellers", "exchange_rates"]] + \
+    [("gold", t) for t in ["fact_orders", "dim_customers", "fact_product_performance",
+                           "fact_revenue_usd"]]
+
+OBJECT_ROW_COUNTS = (
+    "WITH " + ",\n".join(_OBJECTS) + "\n"
+    + "\nUNION ALL ".join(f"SELECT '{layer}' AS layer, '{t}' AS table_name, count(*) AS row_count "
+                          f"FROM {t}" for layer, t in _COUNTED))

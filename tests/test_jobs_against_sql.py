@@ -35,6 +35,8 @@ CASES = [
     (jobs.invalid_order_status, sql.UNKNOWN_ORDER_STATUSES),
     (jobs.orphan_order_customers, sql.ORDERS_WITHOUT_CUSTOMER),
     (jobs.insert_if_absent_customers, sql.CUSTOMER_STORE_AFTER_INSERTS),
+    (jobs.quality_report, sql.QUALITY_SUITE_RESULTS),
+    (jobs.refresh_medallion, sql.OBJECT_ROW_COUNTS),
     (jobs.flatten_rate_payloads, sql.RATES_PER_RESPONSE_AND_DAY),
     (jobs.load_exchange_rates, sql.RATES_TO_APPEND),
     (jobs.raw_record_pack, sql.UNPACKED_ORDER_RECORDS),
