@@ -43,6 +43,18 @@ def _exact_mean(money: str, scale: int, alias: str) -> str:
             f"CAST({unit} AS DECIMAL({scale + 1},{scale})) END AS {alias}")
 
 
+def _title_case(col: str) -> str:
+    """Lower-case, then upper-case each character that starts a word: the first
+    one, or one after whitespace, a separator or punctuation other than an
+    apostrophe."""
+    low = f"lower({col})"
+    prev = f"substr({low}, i - 1, 1)"
+    return (f"array_to_string(list_transform(generate_series(1, length({low})), lambda i: "
+            f"CASE WHEN i = 1 OR (regexp_full_match({prev}, '[\\s\\x0B\\pP\\pZ]') "
+            f"AND {prev} <> '''') THEN upper(substr({low}, i, 1)) "
+            f"ELSE substr({low}, i, 1) END), '')")
+
+
 _MILESTONES = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                "order_delivered_customer_date", "order_estimated_delivery_date"]
 
@@ -410,7 +422,8 @@ _PAYMENT_TOTALS = """payment_totals AS (SELECT order_id,
   count(payment_sequential) AS total_payment_installments FROM cur_payments GROUP BY order_id)"""
 
 _ORDER_FACT = """order_fact AS (
-  SELECT o.order_id, o.customer_id, c.customer_state, o.order_status,
+  SELECT o.order_id, o.customer_id, """ + _title_case("c.customer_city") + """ AS customer_city,
+         c.customer_state, o.order_status,
          o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_customer_date,
          o.order_estimated_delivery_date,
          datediff('day', CAST(o.order_purchase_timestamp AS DATE),
@@ -436,7 +449,8 @@ CUSTOMER_DIMENSION_ROWS = _with(
   min(order_purchase_timestamp) AS first_order_date,
   max(order_purchase_timestamp) AS last_order_date,
   avg(actual_delivery_days) AS avg_delivery_days FROM order_fact GROUP BY customer_id)""") + """
-SELECT c.customer_id, c.customer_unique_id, c.customer_state,
+SELECT c.customer_id, c.customer_unique_id,
+  """ + _title_case("c.customer_city") + """ AS customer_city, c.customer_state,
   coalesce(s.total_orders, 0) AS total_orders, coalesce(s.total_spent, 0) AS total_spent,
   coalesce(s.avg_order_value, 0) AS avg_order_value, s.first_order_date, s.last_order_date,
   coalesce(s.avg_delivery_days, 0) AS avg_delivery_days,
@@ -569,3 +583,20 @@ OBJECT_ROW_COUNTS = (
     "WITH " + ",\n".join(_OBJECTS) + "\n"
     + "\nUNION ALL ".join(f"SELECT '{layer}' AS layer, '{t}' AS table_name, count(*) AS row_count "
                           f"FROM {t}" for layer, t in _COUNTED))
+
+
+CURRENT_CUSTOMERS_WITH_LINEAGE = (
+    "SELECT customer_id, customer_unique_id, customer_zip_code_prefix, "
+    + _title_case("customer_city") + " AS customer_city, customer_state, created_at, "
+    "_stg_load_time, _stg_file_name FROM ("
+    + _latest("customer_feed", "customer_id",
+              ["created_at", "_stg_load_time", "_stg_file_name", "customer_unique_id",
+               "customer_zip_code_prefix", "customer_city", "customer_state"],
+              "WHERE customer_id IS NOT NULL") + ")")
+
+CURRENT_SELLERS_WITH_LINEAGE = (
+    "SELECT seller_id, seller_zip_code_prefix, " + _title_case("seller_city")
+    + " AS seller_city, seller_state, _stg_file_name, _stg_load_time FROM ("
+    + _latest("seller_feed", "seller_id",
+              ["_stg_load_time", "_stg_file_name", "seller_zip_code_prefix", "seller_city",
+               "seller_state"], "WHERE seller_id IS NOT NULL") + ")")

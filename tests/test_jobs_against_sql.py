@@ -45,6 +45,8 @@ CASES = [
     (jobs.stream_cdc_upsert_order_payments, sql.CURRENT_PAYMENTS_WITH_LINEAGE),
     (jobs.stream_cdc_upsert_order_reviews, sql.CURRENT_REVIEWS_WITH_LINEAGE),
     (jobs.stream_cdc_upsert_products, sql.CURRENT_PRODUCTS_WITH_LINEAGE),
+    (jobs.stream_cdc_upsert_customers, sql.CURRENT_CUSTOMERS_WITH_LINEAGE),
+    (jobs.stream_cdc_upsert_sellers, sql.CURRENT_SELLERS_WITH_LINEAGE),
 ]
 
 
@@ -56,27 +58,11 @@ def test_job_matches_sql(spark, small_dir, duck, job, query):
     assert as_bag(got.collect()) == as_bag(want.fetchall())
 
 
-def _current_customers_sql(duck):
-    return duck.execute("SELECT customer_id, customer_unique_id, customer_zip_code_prefix, "
-                        "customer_state, created_at FROM ("
-                        + sql._latest("customer_feed", "customer_id",
-                                      ["created_at", "_stg_load_time", "_stg_file_name",
-                                       "customer_unique_id", "customer_zip_code_prefix",
-                                       "customer_city", "customer_state"],
-                                      "WHERE customer_id IS NOT NULL") + ")").fetchall()
-
-
-def test_silver_customers_matches_sql_apart_from_city(spark, small_dir, duck):
-    got = jobs.silver_customers(spark, small_dir).drop("customer_city", "_silver_loaded_at")
-    assert as_bag(got.collect()) == as_bag(_current_customers_sql(duck))
-
-
 def _without_lineage(query: str) -> str:
     return f"SELECT * EXCLUDE (_stg_load_time, _stg_file_name) FROM ({query})"
 
 
-# (job, SQL, job columns left out): the run-time stamp is never comparable,
-# and DuckDB has no title case for city names.
+# (job, SQL, job columns left out): the run-time stamp is never comparable.
 PARTIAL_CASES = [
     (jobs.silver_orders, _without_lineage(sql.CURRENT_ORDERS_WITH_LINEAGE),
      ["_silver_loaded_at"]),
@@ -93,14 +79,12 @@ PARTIAL_CASES = [
      + sql._latest("rate_feed", "rate_date",
                    ["_loaded_at", "base_currency", "target_currency", "rate"]) + ")",
      ["_silver_loaded_at"]),
-    (jobs.silver_sellers,
-     "SELECT seller_id, seller_zip_code_prefix, seller_state FROM ("
-     + sql._latest("seller_feed", "seller_id",
-                   ["_stg_load_time", "_stg_file_name", "seller_zip_code_prefix", "seller_city",
-                    "seller_state"], "WHERE seller_id IS NOT NULL") + ")",
-     ["seller_city", "_silver_loaded_at"]),
-    (jobs.fact_orders, sql.ORDER_FACT_ROWS, ["customer_city", "_gold_loaded_at"]),
-    (jobs.dim_customers, sql.CUSTOMER_DIMENSION_ROWS, ["customer_city", "_gold_loaded_at"]),
+    (jobs.silver_sellers, _without_lineage(sql.CURRENT_SELLERS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
+    (jobs.fact_orders, sql.ORDER_FACT_ROWS, ["_gold_loaded_at"]),
+    (jobs.dim_customers, sql.CUSTOMER_DIMENSION_ROWS, ["_gold_loaded_at"]),
+    (jobs.silver_customers, _without_lineage(sql.CURRENT_CUSTOMERS_WITH_LINEAGE),
+     ["_silver_loaded_at"]),
     (jobs.fact_product_performance, sql.PRODUCT_PERFORMANCE_ROWS, ["_gold_loaded_at"]),
     (jobs.fact_revenue_usd, sql.DELIVERED_REVENUE_ROWS, ["_gold_loaded_at"]),
 ]
