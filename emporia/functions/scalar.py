@@ -120,9 +120,12 @@ def convert_currency(amount: ColumnOrName, rate: ColumnOrName,
     """Convert a decimal amount at a floating rate, exactly, to cents.
 
     The rate is first taken to ``rate_scale`` decimal places; the product is
-    computed in decimal arithmetic and rounded half away from zero.
+    computed in decimal arithmetic and rounded half away from zero. The rate
+    type is kept narrow (below a million) so that a ``decimal(20,2)`` amount
+    times the rate fits 38 digits with every decimal kept: a wider type makes
+    Spark trim the product before the final rounding.
     """
-    exact_rate = _col(rate).cast(DecimalType(18, rate_scale))
+    exact_rate = _col(rate).cast(DecimalType(6 + rate_scale, rate_scale))
     return F.round(_col(amount) * exact_rate, 2).cast(DecimalType(38, 2))
 
 

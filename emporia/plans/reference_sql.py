@@ -161,7 +161,7 @@ _FACT_ORDERS = """fact AS (
 _REVENUE = """revenue AS (
   SELECT o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS order_date, t.total_brl,
          r.rate AS brl_to_usd,
-         round(t.total_brl * CAST(r.rate AS DECIMAL(18,6)), 2) AS total_usd
+         round(t.total_brl * CAST(r.rate AS DECIMAL(12,6)), 2) AS total_usd
   FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
         AND order_purchase_timestamp IS NOT NULL) o
   JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
@@ -479,7 +479,7 @@ LEFT JOIN (SELECT i.product_id, count(DISTINCT i.order_id) AS total_orders,
 DELIVERED_REVENUE_ROWS = _with(_CURRENT_ORDERS, _CURRENT_PAYMENTS, _CURRENT_RATES) + """
 SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp,
   CAST(o.order_purchase_timestamp AS DATE) AS order_date, t.total_brl, r.rate AS brl_to_usd,
-  round(t.total_brl * CAST(r.rate AS DECIMAL(18,6)), 2) AS total_usd
+  round(t.total_brl * CAST(r.rate AS DECIMAL(12,6)), 2) AS total_usd
 FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
       AND order_purchase_timestamp IS NOT NULL) o
 JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
@@ -519,7 +519,7 @@ _OBJECTS = [
   FROM cur_customers c LEFT JOIN customer_stats s ON c.customer_id = s.customer_id)""",
     """fact_product_performance AS (SELECT product_id FROM cur_products)""",
     """fact_revenue_usd AS (
-  SELECT o.order_id, round(t.total_brl * CAST(r.rate AS DECIMAL(18,6)), 2) AS total_usd
+  SELECT o.order_id, round(t.total_brl * CAST(r.rate AS DECIMAL(12,6)), 2) AS total_usd
   FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
         AND order_purchase_timestamp IS NOT NULL) o
   JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
