@@ -600,3 +600,22 @@ CURRENT_SELLERS_WITH_LINEAGE = (
     + _latest("seller_feed", "seller_id",
               ["_stg_load_time", "_stg_file_name", "seller_zip_code_prefix", "seller_city",
                "seller_state"], "WHERE seller_id IS NOT NULL") + ")")
+
+# Revenue rebuilt after appending fetched rates: appended dates all follow the
+# last loaded one, so the rate table is the old one plus the appended rows.
+REVENUE_AFTER_RATE_LOAD_ROWS = _with(
+    _CURRENT_ORDERS, _CURRENT_PAYMENTS, _CURRENT_RATES, _FLAT_RATES,
+    "appended AS (SELECT rate_date, rate FROM (SELECT f.*, row_number() OVER "
+    "(PARTITION BY rate_date ORDER BY fetched_at, fetch_id) AS n FROM flat f "
+    "WHERE base_currency = 'BRL' AND rate_date >= (SELECT coalesce(max(rate_date) + 1, "
+    "DATE '2016-01-02') FROM rate_feed) AND rate_date <= DATE '2019-01-02' - 1) WHERE n = 1)",
+    "rates_after AS (SELECT rate_date, rate FROM cur_rates WHERE rate_date IS NOT NULL "
+    "UNION ALL SELECT rate_date, rate FROM appended)") + """
+SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp,
+  CAST(o.order_purchase_timestamp AS DATE) AS order_date, t.total_brl, r.rate AS brl_to_usd,
+  round(t.total_brl * CAST(r.rate AS DECIMAL(12,6)), 2) AS total_usd
+FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
+      AND order_purchase_timestamp IS NOT NULL) o
+JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
+      GROUP BY order_id HAVING sum(payment_value) IS NOT NULL) t ON o.order_id = t.order_id
+ASOF LEFT JOIN rates_after r ON CAST(o.order_purchase_timestamp AS DATE) >= r.rate_date"""
