@@ -619,3 +619,19 @@ FROM (SELECT * FROM cur_orders WHERE order_status = 'delivered'
 JOIN (SELECT order_id, sum(payment_value) AS total_brl FROM cur_payments
       GROUP BY order_id HAVING sum(payment_value) IS NOT NULL) t ON o.order_id = t.order_id
 ASOF LEFT JOIN rates_after r ON CAST(o.order_purchase_timestamp AS DATE) >= r.rate_date"""
+
+# Orders built from rows loaded by the cut-off, then refreshed with the rows
+# whose created_at is above the first build's greatest created_at.
+_ORDER_OUT = ("order_id, customer_id, order_status, "
+              + ", ".join(_parsed_time(c) for c in _MILESTONES) + ", created_at")
+
+ORDERS_AFTER_TWO_RUNS = _with(
+    f"first_run AS (SELECT {_ORDER_OUT} FROM ("
+    + _latest("order_feed", "order_id", _ORDER_RAW_ORDER,
+              f"WHERE order_id IS NOT NULL AND _stg_load_time <= {_CUTOFF}") + "))",
+    f"second_run AS (SELECT {_ORDER_OUT} FROM ("
+    + _latest("order_feed", "order_id", _ORDER_RAW_ORDER,
+              "WHERE order_id IS NOT NULL AND created_at > (SELECT coalesce(max(created_at), "
+              "TIMESTAMPTZ '1900-01-01 00:00:00+00') FROM first_run)") + "))") + """
+SELECT * FROM first_run WHERE order_id NOT IN (SELECT order_id FROM second_run)
+UNION ALL SELECT * FROM second_run"""

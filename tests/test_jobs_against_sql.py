@@ -88,6 +88,7 @@ PARTIAL_CASES = [
     (jobs.fact_product_performance, sql.PRODUCT_PERFORMANCE_ROWS, ["_gold_loaded_at"]),
     (jobs.fact_revenue_usd, sql.DELIVERED_REVENUE_ROWS, ["_gold_loaded_at"]),
     (jobs.revenue_usd_after_rate_load, sql.REVENUE_AFTER_RATE_LOAD_ROWS, ["_gold_loaded_at"]),
+    (jobs.silver_orders_incremental, sql.ORDERS_AFTER_TWO_RUNS, ["_silver_loaded_at"]),
 ]
 
 
