@@ -64,9 +64,11 @@ class TextEncoder:
         ids = self.full.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return self.pack(ids)
 
-    def _learn(self, new: set[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > _KNOWN_WORDS:
             self.known.clear()
+            new = words
         normal = []
         for word in new:
             text = word.decode("utf-8", "replace")
@@ -94,10 +96,7 @@ class TextEncoder:
             try:
                 out.append(b"".join(map(self.known.__getitem__, words)))
             except KeyError:
-                wanted = set(words)
-                self._learn(wanted - self.known.keys())
-                if not wanted <= self.known.keys():  # the kept words were dropped to make room
-                    self._learn(wanted - self.known.keys())
+                self._learn(set(words))
                 out.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(out)
 
