@@ -131,7 +131,8 @@ def fingerprint_links(fps: DataFrame, max_distance: int = MAX_DISTANCE,
         "simhash-blocks")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     twos = blocks.where("n = 2").where(close).select("a", "b")
-    crowded = blocks.where(F.col("n") > 2).select(*keys, "n")
+    # a table of its own, small enough to broadcast unless very many fingerprints are close
+    crowded = stored(blocks.where(F.col("n") > 2).select(*keys, "n"), "simhash-crowded")
     members = stored(lookups.join(crowded, keys), "simhash-members")
     few = members.where(F.col("n") <= paired_block)
     # the lookup value lies between the two halves, which leaves few repeats of a pair
