@@ -168,4 +168,4 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame,
     """``documents`` without those that contain a passage of ``benchmark``."""
     hit = contamination(documents, benchmark, window).where("n_hit > 0").select(
         F.col("doc_id").alias("hit_id")).distinct()
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")

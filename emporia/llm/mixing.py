@@ -159,10 +159,9 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 def mixed(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
           max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``documents`` as the mix takes them: each row as often as chosen, or not at all."""
-    chosen = mix(documents, weights, max_repeats).where("copies > 0").select(
-        F.col("doc_id").alias("chosen_id"), F.col("source").alias("chosen_source"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("chosen_id")) \
-        & F.col("source").eqNullSafe(F.col("chosen_source"))
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    columns = [documents[c] for c in documents.columns]
-    return documents.join(chosen, same).select(*columns, copy).drop("copy")
+    chosen = mix(documents, weights, max_repeats).where("copies > 0").select("doc_id", "source", "copies")
+    rows = documents.select(F.struct("*").alias("row"))  # keeps their columns apart from the mix's
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) \
+        & F.col("row.source").eqNullSafe(F.col("source"))
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return rows.join(chosen, same).select("row", copy).select("row.*")

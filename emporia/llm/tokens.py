@@ -15,7 +15,6 @@ A store is a folder with two parts:
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +31,7 @@ from emporia.llm.words import pieces
 
 TEXT_BYTES_PER_FILE = 32 << 20
 KEYS_PER_BUCKET = 50_000
-_KNOWN_WORDS = 600_000  # kept encodings per Python worker: about 120 MB
+_KNOWN_WORDS = 400_000  # kept encodings per Python worker: about 80 MB
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
 _ENTRY = "key long, file int, first long, n_tokens long, ids_crc32 long"
@@ -50,18 +49,22 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer, normalizers
 
-        self.full = Tokenizer.from_file(tokenizer_file)
-        self.plain = Tokenizer.from_file(tokenizer_file)
-        self.plain.normalizer = normalizers.Sequence([])  # for words in normal form already
-        self.special = [t.content.encode() for t in self.full.get_added_tokens_decoder().values()]
-        self.width = id_bytes(self.full.get_vocab_size())
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.width = id_bytes(self.tokenizer.get_vocab_size())
         self.by_word, self.known = by_word, {}
+        self.normalize, self.none = self.tokenizer.normalizer, normalizers.Sequence([])
+        if by_word:  # words are normalized one by one, and ASCII ones need no work
+            self.tokenizer.normalizer = self.none
 
     def pack(self, ids) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self.full.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        self.tokenizer.normalizer = self.normalize
+        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        if self.by_word:
+            self.tokenizer.normalizer = self.none
         return self.pack(ids)
 
     def _learn(self, words: set[bytes]) -> None:
@@ -72,13 +75,11 @@ class TextEncoder:
         normal = []
         for word in new:
             text = word.decode("utf-8", "replace")
-            if text.isascii() or text == text.lower() and unicodedata.is_normalized("NFC", text):
-                normal.append((word, text))
-            else:
-                self.known[word] = self._whole(word)
+            normal.append((word, text if text.isascii() or not self.normalize
+                           else self.normalize.normalize_str(text)))
         for i in range(0, len(normal), 500):
             some = normal[i:i + 500]
-            coded = self.plain.encode(" ".join(t for _, t in some), add_special_tokens=False)
+            coded = self.tokenizer.encode(" ".join(t for _, t in some), add_special_tokens=False)
             starts = np.cumsum([0] + [len(t) + 1 for _, t in some])
             cuts = np.searchsorted([s for s, _ in coded.offsets], starts).tolist()
             packed = self.pack(coded.ids)

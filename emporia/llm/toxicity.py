@@ -100,7 +100,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, passes: int | None = None)
     for f in filters:
         f[0, 0] = np.abs(f[0, 0]) + 0.5
     model = ToxicityModel(embedding, filters, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32),
-                          float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))), {})
+                          float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 10))), {})
     full = [i for i, t in enumerate(texts) if len(t)]
     passes = passes or max(2, min(20, 8_000 // max(1, len(full))))
     squares = [np.full_like(x, 0.1) for x in (embedding, *filters, model.weights)]
@@ -170,7 +170,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, by_language: int = 200
                          for a, b in zip(first, first[1:])], pa.binary())
 
     # the sample is bounded above, so it is the side to broadcast
-    rows = documents.where("text is not null").join(F.broadcast(sample), "doc_id") \
+    rows = documents.where("text is not null").select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id") \
         .select("doc_id", "toxic", "lang", to_rows(F.col("text").cast("binary")).alias("ids")) \
         .where("ids is not null").limit(SAMPLE_TEXTS).collect()
     rows.sort(key=lambda r: (r.doc_id, r.ids))

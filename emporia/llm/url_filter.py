@@ -78,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     fitting = expressions.join(listed, "prefix").where("digest = full")
     best = fitting.groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("length"), (F.col("verdict") == BLOCK).alias("block"),
-                       "rule", "verdict")).alias("best"))
+                       "rule", "verdict")).alias("best rule"))
     return split.join(best, ["host", "path"], "left").select(
-        *parts, "host", "path", F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+        *parts, "host", "path", F.col("`best rule`.rule").alias("rule"),
+        F.coalesce("`best rule`.verdict", F.lit(otherwise)).alias("verdict"))
