@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from emporia.session import new_run_folder
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting for the jobs started inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the checkpoint folder and read again.
 
     Cuts the lineage, so that nothing before it runs twice. The shuffle files
     of the write are dropped once the table is complete.
     """
-    spark = df.sparkSession
-    path = new_run_folder(spark, f"llm/{name}")
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
+    path = new_run_folder(df.sparkSession, f"llm/{name}")
+    with setting(df.sparkSession, _DROP_SHUFFLES, "true"):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

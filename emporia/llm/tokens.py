@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from emporia.llm.perfect_hash import PerfectHash, key_print
+from emporia.llm.storage import setting
 from emporia.llm.words import pieces
 
 TEXT_BYTES_PER_FILE = 32 << 20
 KEYS_PER_BUCKET = 50_000
-_KNOWN_WORDS = 400_000  # kept encodings per Python worker: about 80 MB
+_KNOWN_WORDS = 500_000  # kept encodings per Python worker: about 100 MB
+_BATCH_BYTES = "4m"  # of text sent to a worker at once
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
 _ENTRY = "key long, file int, first long, n_tokens long, ids_crc32 long"
@@ -57,6 +59,8 @@ class TextEncoder:
         if by_word:  # words are normalized one by one, and ASCII ones need no work
             self.tokenizer.normalizer = self.none
 
+        self.marks = {m: self._whole(m) for m in (b".", b",")}
+
     def pack(self, ids) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
 
@@ -72,8 +76,13 @@ class TextEncoder:
         if len(self.known) + len(new) > _KNOWN_WORDS:
             self.known.clear()
             new = words
-        normal = []
+        normal, marked = [], []
         for word in new:
+            if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+                marked.append(word)  # a letter and a lone mark never share an id
+                word = word[:-1]
+                if word in self.known or word in words:
+                    continue
             text = word.decode("utf-8", "replace")
             normal.append((word, text if text.isascii() or not self.normalize
                            else self.normalize.normalize_str(text)))
@@ -85,6 +94,8 @@ class TextEncoder:
             packed = self.pack(coded.ids)
             for (word, _), a, b in zip(some, cuts, cuts[1:]):
                 self.known[word] = packed[a * self.width:b * self.width]
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
     def __call__(self, text: bytes | None) -> bytes:
         if not text:
@@ -202,9 +213,10 @@ class TokenStore:
         files = max(1, -(-size // text_bytes_per_file))
         rows = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("key"),
                                 F.col("text").cast("binary").alias("text"))
-        rows.repartitionByRange(files, "key").sortWithinPartitions("key") \
-            .mapInArrow(_file_writer(tokenizer_file, end_id, by_word), "value binary") \
-            .select(F.col("value").cast("string")).write.text(f"{path}/ids")
+        with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+            rows.repartitionByRange(files, "key").sortWithinPartitions("key") \
+                .mapInArrow(_file_writer(tokenizer_file, end_id, by_word), "value binary") \
+                .select(F.col("value").cast("string")).write.text(f"{path}/ids")
         store = cls(spark, path)
         firsts = store.entries().groupBy("key").agg(F.min("file").alias("file"),
                                                     F.min("first").alias("first"))
