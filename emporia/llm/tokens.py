@@ -32,7 +32,7 @@ from emporia.llm.words import pieces
 
 TEXT_BYTES_PER_FILE = 32 << 20
 KEYS_PER_BUCKET = 50_000
-_KNOWN_WORDS = 500_000  # kept encodings per Python worker: about 100 MB
+_KNOWN_WORDS = 450_000  # kept encodings per Python worker: about 90 MB
 _BATCH_BYTES = "4m"  # of text sent to a worker at once
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
@@ -154,6 +154,7 @@ def split_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _encoder.cache_clear()  # a worker that has encoded before needs its memory for the files
     for batch in batches:
         for file, content in zip(batch["file"].to_pylist(), batch["content"]):
             keys, counts, ids = split_file(content.as_py())
