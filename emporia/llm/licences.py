@@ -57,9 +57,9 @@ def _weights(texts: DataFrame, key: str, text: str, rarity: DataFrame) -> DataFr
 
 def match_templates(passages: DataFrame, templates: DataFrame,
                     min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The licence whose wording is nearest to each distinct ``passage``: passage, licence, cosine.
+    """The licence whose wording is nearest to each distinct ``passage``: digest, licence, cosine.
 
-    Terms are weighed by how few wordings have them. Passages nearer than
+    ``digest`` is the passage's MD5, so that long passages are not carried along. Terms are weighed by how few wordings have them. Passages nearer than
     ``min_cosine`` to none are left out; ties go to the first name.
     """
     wordings = templates.where("licence is not null and wording is not null") \
@@ -69,12 +69,13 @@ def match_templates(passages: DataFrame, templates: DataFrame,
         .groupBy("term").agg((F.log((total + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     known = _weights(wordings.select("wording").distinct(), "wording", "wording", rarity) \
         .withColumnRenamed("weight", "known")
-    near = _weights(passages.select("passage").distinct(), "passage", "passage", rarity) \
-        .join(known, "term").groupBy("passage", "wording") \
+    texts = passages.select(F.md5("passage").alias("digest"), "passage").dropDuplicates(["digest"])
+    near = _weights(texts, "digest", "passage", rarity) \
+        .join(known, "term").groupBy("digest", "wording") \
         .agg(F.sum(F.col("weight") * F.col("known")).alias("cosine")).where(F.col("cosine") >= min_cosine)
-    return near.join(wordings, "wording").groupBy("passage").agg(
+    return near.join(wordings, "wording").groupBy("digest").agg(
         F.min(F.struct((-F.round("cosine", 9)).alias("by"), "licence")).alias("best")) \
-        .select("passage", F.col("best.licence").alias("licence"), (-F.col("best.by")).alias("cosine"))
+        .select("digest", F.col("best.licence").alias("licence"), (-F.col("best.by")).alias("cosine"))
 
 
 def scan_licences(files: DataFrame, templates: DataFrame,
@@ -97,7 +98,7 @@ def scan_licences(files: DataFrame, templates: DataFrame,
         "licence-notices")
     passages = said.select("path", "whole", F.explode("said").alias("passage"))
     matched = match_templates(passages, templates, min_cosine)
-    own = stored(passages.join(matched, "passage").groupBy("path", "whole").agg(
+    own = stored(passages.select("path", "whole", F.md5("passage").alias("digest")).join(matched, "digest").groupBy("path", "whole").agg(
         F.min(F.struct((-F.col("cosine")).alias("by"), "licence")).alias("best"))
         .select("path", "whole", "best.licence", (-F.col("best.by")).alias("cosine")), "licence-own")
 
