@@ -16,12 +16,12 @@ ColumnOrName = Column | str
 # The offset is dropped so that the shop's wall time is kept.
 TIMESTAMP_TEXT = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:?\d{2})?)?$"
+    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:?\d{2})?)?\z"
 )
 
 # A plain decimal number: optional sign, digits, optional fraction.
 # NaN, exponents, empty text and anything else are not numbers here.
-PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Private-use character marking where a word starts after a delimiter other
 # than a plain space; never present in real text.

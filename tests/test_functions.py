@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from emporia.functions import (
     convert_currency,
@@ -76,3 +77,10 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(title_case("v"), safe_timestamp("v"), safe_number("v")) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_text_with_a_final_line_break_is_unreadable(spark):
+    row = spark.range(1).select(
+        safe_timestamp(F.lit("2018-01-02\n")).alias("day"), safe_number(F.lit("40\n")).alias("number"),
+        safe_number(F.lit("40")).alias("good")).first()
+    assert (row.day, row.number, int(row.good)) == (None, None, 40)
