@@ -1,6 +1,6 @@
 """Token-id files with keyed access.
 
-A store is a folder with two parts:
+A store is a folder with three parts:
 
 * ``ids``: raw files of token ids, texts in ascending doc_id order. A file
   holds its ids back to back (little-endian, 2 bytes each if the vocabulary
@@ -10,6 +10,7 @@ A store is a folder with two parts:
 * ``index``: a minimal perfect hash from doc_id to file and place, in buckets.
   Beside each entry stands a fingerprint of its key, so unknown keys are found
   out.
+* ``files``: the number of ids in each file.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ _KNOWN_WORDS = 450_000  # kept encodings per Python worker: about 90 MB
 _BATCH_BYTES = "4m"  # of text sent to a worker at once
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
+_MARKS = frozenset(b".,")
+_FIRST = itemgetter(0)
 _ENTRY = "key long, file int, first long, n_tokens long, ids_crc32 long"
 
 
@@ -72,31 +76,35 @@ class TextEncoder:
         return self.pack(ids)
 
     def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
+        new = words.difference(self.known)
         if len(self.known) + len(new) > _KNOWN_WORDS:
             self.known.clear()
             new = words
-        normal, marked = [], []
-        for word in new:
-            if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-                marked.append(word)  # a letter and a lone mark never share an id
-                word = word[:-1]
-                if word in self.known or word in words:
-                    continue
-            text = word.decode("utf-8", "replace")
-            normal.append((word, text if text.isascii() or not self.normalize
-                           else self.normalize.normalize_str(text)))
-        for i in range(0, len(normal), 500):
-            some = normal[i:i + 500]
-            coded = self.tokenizer.encode(" ".join(t for _, t in some), add_special_tokens=False)
-            starts = np.cumsum([0] + [len(t) + 1 for _, t in some])
-            cuts = np.searchsorted([s for s, _ in coded.offsets], starts).tolist()
-            packed = self.pack(coded.ids)
-            for (word, _), a, b in zip(some, cuts, cuts[1:]):
-                self.known[word] = packed[a * self.width:b * self.width]
+        # a letter and a lone mark never share an id
+        marked = [w for w in new if w[-1] in _MARKS and w[-2:-1].isalpha()]
+        plain = list(new.difference(marked).union([w[:-1] for w in marked]).difference(self.known))
+        for i in range(0, len(plain), 500):
+            some = plain[i:i + 500]
+            texts = self._normal(b" ".join(some).decode("utf-8", "replace"))
+            coded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ids = coded.ids
+            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+            starts = np.fromiter(map(_FIRST, coded.offsets), np.int64, len(ids))
+            cuts = (np.searchsorted(starts, ends) * self.width).tolist()
+            packed = self.pack(ids)
+            self.known.update(zip(some, map(packed.__getitem__, map(slice, [0] + cuts, cuts))))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
+    def _normal(self, text: str) -> list[str]:
+        """The normalized words of a text that has one space between words."""
+        words = text.split(" ")
+        if text.isascii() or not self.normalize:
+            return words
+        if text.split() == words:  # no other white space, so every word stays one
+            return self.normalize.normalize_str(text).split(" ")
+        return [self.normalize.normalize_str(w) for w in words]
+
     def __call__(self, text: bytes | None) -> bytes:
         if not text:
             return b""
@@ -134,10 +142,13 @@ def _file_writer(tokenizer_file: str, end_id: int, by_word: bool):
                 ids += encode(text.as_py()) + end
                 counts.append((len(ids) - before) // encode.width)
         if counts:
-            tail = np.concatenate(keys).astype("<i8").tobytes() \
+            ids += np.concatenate(keys).astype("<i8").tobytes() \
                 + np.array(counts, dtype="<u4").tobytes() \
                 + len(counts).to_bytes(8, "little") + bytes([encode.width]) + _END
-            yield pa.record_batch({"value": pa.array([bytes(ids) + tail], pa.binary())})
+            ends = np.array([0, len(ids)], dtype=np.int32)
+            file = pa.Array.from_buffers(  # a view, as a copy would double the memory
+                pa.binary(), 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            yield pa.record_batch({"value": file})
     return write
 
 
@@ -219,14 +230,17 @@ class TokenStore:
                 .mapInArrow(_file_writer(tokenizer_file, end_id, by_word), "value binary") \
                 .select(F.col("value").cast("string")).write.text(f"{path}/ids")
         store = cls(spark, path)
-        firsts = store.entries().groupBy("key").agg(F.min("file").alias("file"),
-                                                    F.min("first").alias("first"))
-        firsts.persist()
+        entries = store.entries().select("key", "file", "first", "n_tokens").persist()
+        entries.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")) \
+            .write.parquet(f"{path}/files")
+        firsts = entries.groupBy("key").agg(F.min("file").alias("file"),
+                                            F.min("first").alias("first")).persist()
         buckets = max(1, -(-firsts.count() // KEYS_PER_BUCKET))
         firsts.withColumn("bucket", _bucket(buckets)).groupBy("bucket") \
             .applyInArrow(_build_bucket, _INDEX) \
             .withColumn("buckets", F.lit(buckets)).write.parquet(f"{path}/index")
         firsts.unpersist()
+        entries.unpersist()
         return store
 
     def entries(self) -> DataFrame:
@@ -257,13 +271,12 @@ class TokenStore:
         n_tokens, ids_crc32 and file. A doc_id stored more than once gives all
         of its texts.
         """
-        entries = self.entries()
-        files = entries.groupBy("file").agg(F.sum("n_tokens").alias("n"))
         before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-        files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+        files = self.spark.read.parquet(f"{self.path}/files").select(
+            "file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
         keys = ids.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("key")).distinct()
         found = self.locate(keys).select("key", "file")
-        return entries.join(found, ["key", "file"]).join(files, "file").select(
+        return self.entries().join(found, ["key", "file"]).join(files, "file").select(
             F.nullif("key", F.lit(_NO_ID)).alias("doc_id"),
             (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32", "file")
 
