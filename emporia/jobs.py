@@ -27,8 +27,8 @@ from emporia.operators import (
     product_stats as product_stats_op,
     review_rollup as review_rollup_op,
 )
-from emporia.plans import bronze, gold, incremental, reports
-from emporia.plans.medallion import ENTITY_ORDER, Medallion, now_utc
+from emporia.plans import bronze, gold, incremental, quality, reports
+from emporia.plans.medallion import ENTITY_ORDER, REVIEW_SCORES, Medallion, now_utc
 from emporia.session import new_run_folder
 from emporia.streaming import cdc
 from emporia.sources import rates, raw
@@ -143,13 +143,14 @@ def item_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean review score per order over current reviews."""
-    return review_rollup_op(_medallion(spark, source_dir).silver("order_reviews"))
+    return review_rollup_op(_medallion(spark, source_dir).current("order_reviews", REVIEW_SCORES))
 
 
 def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product sales statistics over current order lines and reviews."""
     m = _medallion(spark, source_dir)
-    return product_stats_op(m.silver("order_items"), review_rollup_op(m.silver("order_reviews")))
+    return product_stats_op(m.silver("order_items"),
+                            review_rollup_op(m.current("order_reviews", REVIEW_SCORES)))
 
 
 def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +161,8 @@ def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_day_rate_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rate in force on every purchase date of current orders."""
     m = _medallion(spark, source_dir)
-    return gold.order_day_rates(m.silver("orders"), m.silver("exchange_rates"))
+    return gold.order_day_rates(m.current("orders", ["order_purchase_timestamp"]),
+                                m.silver("exchange_rates"))
 
 
 # Gold marts -----------------------------------------------------------------
@@ -185,6 +187,11 @@ def fact_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     return _medallion(spark, source_dir).gold("fact_revenue_usd")
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery measures per current seller, stored in the gold namespace."""
+    return _medallion(spark, source_dir).gold("seller_delivery_performance")
+
+
 # Reports --------------------------------------------------------------------
 
 def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +221,8 @@ def latest_rates_top10(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_status_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct statuses of current orders."""
-    return reports.order_status_domain(_medallion(spark, source_dir).silver("orders"))
+    return reports.order_status_domain(
+        _medallion(spark, source_dir).current("orders", ["order_status"]))
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,15 +251,15 @@ def repeated_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invalid_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statuses of current orders outside the eight allowed values."""
-    orders = _medallion(spark, source_dir).silver("orders")
+    orders = _medallion(spark, source_dir).current("orders", ["order_status"])
     return check_accepted_values(orders, "order_status", ORDER_STATUSES)
 
 
 def orphan_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders whose customer is not a current customer."""
     m = _medallion(spark, source_dir)
-    orphans = check_relationships(m.silver("orders"), "customer_id", m.silver("customers"),
-                                  "customer_id")
+    orphans = check_relationships(m.current("orders", ["order_id", "customer_id"]), "customer_id",
+                                  m.current("customers", ["customer_id"]), "customer_id")
     return orphans.select("order_id", "customer_id")
 
 
@@ -332,13 +340,15 @@ def silver_exchange_rates_incremental(spark: SparkSession, source_dir: str,
 
 def incremental_silver_refresh(spark: SparkSession, source_dir: str,
                                cutoff: dt.datetime = incremental.DEFAULT_CUTOFF,
-                               at: dt.datetime | None = None) -> DataFrame:
+                               at: dt.datetime | None = None,
+                               fail_on_error: bool = False) -> DataFrame:
     """Daily refresh of all eight silver tables, then marts and checks.
 
     The tables are first built from rows loaded by ``cutoff``; the refresh
     then takes every newer row by each table's high-water mark and upserts
     it. Marts are rebuilt from the refreshed tables and the quality suite
-    runs. Returns per silver table its rows after the first build, after the
+    runs; with ``fail_on_error`` a failed check raises ``QualityCheckFailed``
+    after the tables are stored. Returns per silver table its rows after the first build, after the
     refresh, and the rows the refresh wrote.
     """
     store = TableStore(spark, new_run_folder(spark, "incremental"))
@@ -358,7 +368,9 @@ def incremental_silver_refresh(spark: SparkSession, source_dir: str,
     m = Medallion(spark, store, at=at, raw_reader=lambda e: raws[e])
     for e in ENTITY_ORDER:
         m.use_silver(e, refreshed[e])
-    m.quality_report().collect()
+    report = m.quality_report().collect()
+    if fail_on_error:
+        quality.assert_passed(report)
     return incremental.refresh_summary(store, list(ENTITY_ORDER), first, at)
 
 

@@ -116,6 +116,28 @@ def fact_product_performance(products: DataFrame, items: DataFrame, reviews: Dat
     )
 
 
+def seller_delivery_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
+                                at: dt.datetime | None = None) -> DataFrame:
+    """One row per seller with orders shipped, share delivered late and days to the carrier.
+
+    An order counts once for each seller on its lines. It is late if delivered
+    on a later date than estimated; orders lacking a date are left out of the
+    measure that needs it. Sellers without shipped orders have 0 and NULLs.
+    """
+    late = date_of("order_delivered_customer_date") > date_of("order_estimated_delivery_date")
+    shipped = orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", late.cast("int").alias("late"),
+        day_diff("order_purchase_timestamp", "order_delivered_carrier_date").alias("days"))
+    stats = items.select("seller_id", "order_id").distinct().join(shipped, "order_id") \
+        .groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders_shipped"),
+                                  F.avg("late").alias("late_share"),
+                                  F.avg("days").alias("avg_days_to_carrier"))
+    return left_join_rollups(sellers, [stats], "seller_id").select(
+        "seller_id", "seller_city", "seller_state",
+        null_default("orders_shipped", 0).cast("bigint").alias("orders_shipped"),
+        "late_share", "avg_days_to_carrier", audit_stamp(at).alias(GOLD_LOADED_AT))
+
+
 def delivered_orders(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly ``delivered`` and that have a purchase time."""
     return orders.where((F.col("order_status") == "delivered")

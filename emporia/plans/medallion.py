@@ -28,6 +28,9 @@ BRONZE = "bronze"
 
 MARTS = ("fact_orders", "dim_customers", "fact_product_performance", "fact_revenue_usd")
 
+# What the review mean of an order is taken from.
+REVIEW_SCORES = ["order_id", "review_score"]
+
 # Entities in build order, as object names in the quality suite.
 ENTITY_ORDER = ("customers", "orders", "order_items", "order_payments", "order_reviews",
                 "products", "sellers", "exchange_rates")
@@ -76,6 +79,13 @@ class Medallion:
             self._silver[entity] = self.store.write(built, SILVER, entity)
         return self._silver[entity]
 
+    def current(self, entity: str, columns: list[str]) -> DataFrame:
+        """Some columns of an entity's current rows: from its silver table if
+        this run has one, else straight from raw without storing anything."""
+        if entity in self._silver:
+            return self._silver[entity].select(*columns)
+        return silver.current_values(entity, self.raw(entity), columns)
+
     def use_silver(self, entity: str, table: DataFrame) -> None:
         """Use an already stored silver table instead of a full build."""
         self._silver[entity] = table
@@ -95,10 +105,15 @@ class Medallion:
             return gold.dim_customers(s("customers"), self.gold("fact_orders"), self.at)
         if mart == "fact_product_performance":
             return gold.fact_product_performance(s("products"), s("order_items"),
-                                                 s("order_reviews"), self.at)
+                                                 self.current("order_reviews", REVIEW_SCORES),
+                                                 self.at)
         if mart == "fact_revenue_usd":
             return gold.fact_revenue_usd(s("orders"), s("order_payments"),
                                          s("exchange_rates"), self.at)
+        if mart == "seller_delivery_performance":
+            return gold.seller_delivery_performance(
+                s("sellers"), self.current("order_items", ["order_id", "seller_id"]),
+                self.current("orders", ["order_id", *bronze.ORDER_MILESTONES]), self.at)
         raise KeyError(mart)
 
     def build(self, entities=ENTITY_ORDER, marts=MARTS) -> None:

@@ -100,41 +100,16 @@ def silver_model(entity: Entity | str, raw: DataFrame, at: dt.datetime | None =
                         update_keys=rows.select(*entity.keys).distinct())
 
 
-def silver_customers(raw, at=None, target=None):
-    """Current customer per id, city title-cased."""
-    return silver_model("customers", raw, at, target)
+def current_values(entity: Entity | str, raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Some cleaned columns (under their landed names) of the current rows, not stored.
 
-
-def silver_orders(raw, at=None, target=None):
-    """Current order per id, milestones parsed; a NULL created_at outranks all."""
-    return silver_model("orders", raw, at, target)
-
-
-def silver_order_items(raw, at=None, target=None):
-    """Current line per (order id, line number); NULL key parts kept."""
-    return silver_model("order_items", raw, at, target)
-
-
-def silver_order_payments(raw, at=None, target=None):
-    """Current payment per (order id, sequence); NULL key parts kept."""
-    return silver_model("order_payments", raw, at, target)
-
-
-def silver_order_reviews(raw, at=None, target=None):
-    """Current review per id; an order may keep several reviews."""
-    return silver_model("order_reviews", raw, at, target)
-
-
-def silver_products(raw, at=None, target=None):
-    """Current product per id, numbers parsed after choosing the row."""
-    return silver_model("products", raw, at, target)
-
-
-def silver_sellers(raw, at=None, target=None):
-    """Current seller per id, city title-cased."""
-    return silver_model("sellers", raw, at, target)
-
-
-def silver_exchange_rates(raw, at=None, target=None):
-    """Last loaded rate per date; the currency pair is not part of the key."""
-    return silver_model("exchange_rates", raw, at, target)
+    Rows that tie up to the last wanted column have equal values in all wanted
+    ones. Later columns therefore can't change the result and are never read.
+    """
+    entity = ENTITIES[entity] if isinstance(entity, str) else entity
+    rows = rows_taken(entity, raw)
+    order = entity.order_columns(rows.columns)
+    needed = max((order.index(c) + 1 for c in columns if c not in entity.keys), default=0)
+    latest = latest_per_key(rows, entity.keys, order[:needed]) if needed \
+        else rows.dropDuplicates(list(entity.keys))
+    return current_columns(entity, latest).select(*columns)

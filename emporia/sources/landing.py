@@ -9,8 +9,9 @@ column, so nothing about the layout is parsed on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from emporia.entities import FEED_SCHEMAS, FILE_NAME, LOAD_TIME
@@ -39,9 +40,11 @@ def record_schema(feed: str) -> StructType:
 
 
 def parquet_scan_with_lineage(spark: SparkSession, root: str, folder: str,
-                              schema: StructType) -> DataFrame:
-    """Batch scan of every file in an entity folder, tagged with its file."""
-    rows = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+                              schema: StructType,
+                              reader: DataFrameReader | DataStreamReader | None = None
+                              ) -> DataFrame:
+    """Every record of an entity folder, tagged with its file; ``reader`` may be a stream's."""
+    rows = ((reader or spark.read).schema(schema).option("recursiveFileLookup", "true")
             .parquet(f"{root.rstrip('/')}/{folder}"))
     return rows.select(*schema.fieldNames(), relative_path(spark, root).alias(FILE_NAME))
 

@@ -1,35 +1,30 @@
 """Fold an append-only change feed, read as a stream, into current state.
 
-Each micro-batch is reduced to its latest version per key (over the landed
-values), cleaned, and merged with the stored state by the same latest-row
-rule: the state keeps the ordering columns (``created_at`` where the entity
-has one, ``_stg_load_time``, ``_stg_file_name``) so a late or out-of-order
-row loses only to a stored version that outranks it.
-
-State versions are numbered by batch id. Batch ``n`` always reads the newest
-committed version older than ``n + 1`` and overwrites version ``n + 1``, so
-a batch replayed after a failure recomputes the same result, and a restart
-from the checkpoint resumes where the last committed batch ended.
-
-Each batch rewrites the state table: plain Parquet has no row-level
-updates. On a table format with ``MERGE``, ``DataFrame.mergeInto`` with the
-same condition takes the place of the rewrite.
+Each micro-batch writes only its own latest version per key, as landed, to a
+folder numbered by batch id. Readers take the latest version per key over all
+these folders and then clean it. As every choice follows one total order over
+landed values, any split into batches and any arrival order give the same
+state, and a batch replayed after a failure overwrites its folder with the
+same rows.
+
+Every ``BATCHES_PER_BASE`` batches the folders so far are folded into a base,
+so that readers open few folders and a row is rewritten once in that many
+batches. Folders that a later base covers are left for the storage's own
+retention rules, since running readers may still use them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emporia.entities import ENTITIES, FEED_SCHEMAS, FILE_NAME, LOAD_TIME, Entity
-from emporia.operators import latest_per_key
-from emporia.operators.upsert import key_match
-from emporia.plans.silver import cleaned_columns
+from emporia.plans.silver import cleaned_columns, latest_versions
 from emporia.sources.feeds import feed_path
 from emporia.sources.tables import TableStore, HadoopFiles
 
 STATE = "state"
+BATCHES_PER_BASE = 50
 
 
 def state_columns(entity: Entity) -> list[str]:
@@ -46,64 +41,60 @@ def _business_output(entity: Entity) -> list[str]:
     return list(entity.business_columns)
 
 
-def _has_keys(entity: Entity):
-    cond = F.col(entity.keys[0]).isNotNull()
-    for k in entity.keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    return cond
-
-
-def fold(entity: Entity, state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The next state: stored rows and a batch's changes, latest per key.
-
-    Within the batch the latest version is chosen over the landed values and
-    then cleaned; against the state it is compared on the ordering columns
-    the state keeps. Stored rows whose key the batch does not carry pass
-    through an anti join untouched, so only the batch's keys are re-ranked
-    and the state itself is never sorted.
-    """
-    batch = changes.where(_has_keys(entity)) if entity.drop_null_keys else changes
-    latest = latest_per_key(batch, entity.keys, entity.order_columns(batch.columns))
-    cleaned = latest.select(*cleaned_columns(entity), LOAD_TIME, FILE_NAME) \
-        .select(*state_columns(entity))
-    if state is None:
-        return cleaned
-    state = state.select(*state_columns(entity))
-    batch_keys = batch.select(*entity.keys).distinct()
-    null_safe = not entity.drop_null_keys
-    untouched = state.join(batch_keys, key_match(state, batch_keys, entity.keys, null_safe),
-                           "left_anti")
-    touched = state.join(batch_keys, key_match(state, batch_keys, entity.keys, null_safe),
-                         "left_semi")
-    order = list(entity.latest_by) + [c for c in state_columns(entity)
-                                      if c not in entity.latest_by and c not in entity.keys]
-    return untouched.unionByName(latest_per_key(touched.unionByName(cleaned), entity.keys, order))
+def latest_changes(entity: Entity, changes: DataFrame) -> DataFrame:
+    """The latest landed version per key, uncleaned; rows without a required key go."""
+    columns = FEED_SCHEMAS[entity.feed].fieldNames()
+    return latest_versions(entity, changes.select(*columns))
 
 
 class StateTable:
-    """Batch-numbered versions of a current-state table."""
+    """An entity's current state, kept as per-batch changes and bases."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, name: str):
+    def __init__(self, spark: SparkSession, store: TableStore, entity: Entity | str,
+                 batches_per_base: int = BATCHES_PER_BASE):
         self.spark = spark
-        self.store = store
-        self.name = name
+        self.entity = ENTITIES[entity] if isinstance(entity, str) else entity
+        self.batches_per_base = batches_per_base
+        self._path = store.table_path(STATE, self.entity.name)
         self._fs = HadoopFiles(spark)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.store.table_path(STATE, self.name)}/v{version:06d}"
+    def folders(self, kind: str) -> dict[int, str]:
+        """Completely written folders of ``kind`` (changes or base) by batch id."""
+        names = self._fs.list_names(f"{self._path}/{kind}")
+        found = {int(n): f"{self._path}/{kind}/{n}" for n in names if n.isdigit()}
+        return {n: f for n, f in sorted(found.items()) if self._fs.exists(f"{f}/_SUCCESS")}
+
+    def _versions(self, before: int | None = None) -> DataFrame | None:
+        """Landed versions from the newest base older than ``before`` and all changes since."""
+        bases = [n for n in self.folders("base") if before is None or n < before]
+        start = bases[-1] if bases else -1
+        paths = [f for n, f in self.folders("changes").items() if n > start]
+        if bases:
+            paths.append(self.folders("base")[start])
+        if not paths:
+            return None
+        return self.spark.read.schema(FEED_SCHEMAS[self.entity.feed]).parquet(*paths)
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes; a replay replaces them with the same rows."""
+        latest_changes(self.entity, changes).write.mode("overwrite") \
+            .parquet(f"{self._path}/changes/{batch_id:09d}")
+        if (batch_id + 1) % self.batches_per_base == 0:
+            latest_changes(self.entity, self._versions(before=batch_id)).write \
+                .mode("overwrite").parquet(f"{self._path}/base/{batch_id:09d}")
 
-    def read_before(self, version: int) -> DataFrame | None:
-        """Newest committed version below ``version``."""
-        for v in reversed([v for v in self.store.versions(STATE, self.name) if v < version]):
-            if self._fs.exists(f"{self._folder(v)}/_SUCCESS"):
-                return self.spark.read.parquet(self._folder(v))
-        return None
+    def current(self) -> DataFrame | None:
+        """One cleaned row per key with its lineage, or None before the first batch."""
+        versions = self._versions()
+        if versions is None:
+            return None
+        return cleaned_state(self.entity, latest_changes(self.entity, versions))
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._folder(version))
 
-    def current(self) -> DataFrame | None:
-        return self.store.read(STATE, self.name)
+def cleaned_state(entity: Entity, latest: DataFrame) -> DataFrame:
+    """Chosen versions, cleaned, followed by the lineage of each."""
+    lineage = [FILE_NAME, LOAD_TIME] if entity.name == "sellers" else [LOAD_TIME, FILE_NAME]
+    return latest.select(*cleaned_columns(entity), *lineage)
 
 
 def stream_cdc_upsert(spark: SparkSession, changes: DataFrame, entity: Entity | str,
@@ -111,13 +102,7 @@ def stream_cdc_upsert(spark: SparkSession, changes: DataFrame, entity: Entity |
                       available_now: bool = True) -> StreamingQuery:
     """Start folding a streaming change feed into the entity's state table."""
     entity = ENTITIES[entity] if isinstance(entity, str) else entity
-    table = StateTable(spark, store, entity.name)
-
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.write(fold(entity, table.read_before(version), batch), version)
-
-    writer = (changes.writeStream.foreachBatch(upsert_batch)
+    writer = (changes.writeStream.foreachBatch(StateTable(spark, store, entity).add)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")

@@ -95,3 +95,21 @@ def test_fact_revenue_usd_filters_and_converts(spark):
     assert set(rows) == {"ok", "early"}
     assert (rows["ok"]["brl_to_usd"], rows["ok"]["total_usd"]) == (0.3, Decimal("1.01"))
     assert (rows["early"]["brl_to_usd"], rows["early"]["total_usd"]) == (None, None)
+
+
+def test_seller_delivery_counts_an_order_once_and_keeps_idle_sellers(spark):
+    sellers = spark.createDataFrame([(s, "1", "x", "SP") for s in ("s1", "s2", "s3")],
+                                    "seller_id string, seller_zip_code_prefix string, "
+                                    "seller_city string, seller_state string")
+    items = spark.createDataFrame([(o, n, "p", s, None, None, None) for o, n, s in [
+        ("o1", 1, "s1"), ("o1", 2, "s1"), ("o1", 3, "s2"), ("o2", 1, "s1"), ("o3", 1, "s3"),
+        (None, 1, "s3"), ("o1", 4, None)]], ITEMS)
+    day = lambda n, hour=12: dt.datetime(2018, 1, n, hour)
+    orders = spark.createDataFrame([
+        ("o1", "c", "delivered", day(1, 23), None, day(2, 1), day(9), day(8, 23), None),
+        ("o2", "c", "delivered", day(1), None, day(4), day(8, 23), day(8, 1), None),
+        ("o3", "c", "created", day(1), None, None, None, day(8), None)], ORDERS)
+    rows = gold.seller_delivery_performance(sellers, items, orders, AT).drop("_gold_loaded_at")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("s1", "x", "SP", 2, 0.5, 2.0), ("s2", "x", "SP", 1, 1.0, 1.0),
+        ("s3", "x", "SP", 0, None, None)]

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from emporia import jobs
 from emporia.entities import ENTITIES
 from emporia.plans import gold, quality, silver
 from emporia.plans.bronze import stage
@@ -52,3 +53,8 @@ def test_latest_row_is_limited_before_the_shuffle(spark, small_dir, entity):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Partial" in plan
+
+
+def test_review_means_never_read_review_texts(spark, small_dir):
+    plan = _plan(jobs.review_rollup(spark, small_dir))
+    assert "review_score" in plan and "review_comment" not in plan

@@ -33,41 +33,52 @@ def _stream_fold(spark, entity, source_folder, store, checkpoint):
     return cdc.StateTable(spark, store, entity).current()
 
 
-def _batch_result(spark, small_dir, entity):
-    e = ENTITIES[entity]
-    latest = latest_versions(e, read_feed(spark, small_dir, e.feed))
-    return cdc.fold(e, None, latest)
-
-
-def test_fold_in_batches_equals_whole_feed_and_survives_replay(spark, small_dir, scratch_dir):
-    for entity in ["orders", "order_items", "customers"]:
-        feed = ENTITIES[entity].feed
-        landing = os.path.join(scratch_dir, entity, "landing")
-        folders = _split_feed(spark, small_dir, feed, landing, 4)
-        store = TableStore(spark, os.path.join(scratch_dir, entity, "store"))
-        checkpoint = os.path.join(scratch_dir, entity, "checkpoint")
-        first = _stream_fold(spark, entity, landing, store, checkpoint)
-        assert len(store.versions(cdc.STATE, entity)) == len(folders)
-        want = as_bag(_batch_result(spark, small_dir, entity).collect())
-        assert as_bag(first.collect()) == want
-        again = _stream_fold(spark, entity, landing, store, checkpoint)
-        assert len(store.versions(cdc.STATE, entity)) == len(folders)
-        assert as_bag(again.collect()) == want
-
-
-def test_replayed_batch_recomputes_the_same_version(spark, small_dir, scratch_dir):
+def _batch_result(entity, feed):
+    return cdc.cleaned_state(entity, latest_versions(entity, feed))
+
+
+def test_fold_in_batches_equals_whole_feed_and_survives_restart(spark, small_dir, scratch_dir):
+    for name in ["orders", "order_items", "customers"]:
+        entity = ENTITIES[name]
+        landing = os.path.join(scratch_dir, name, "landing")
+        _split_feed(spark, small_dir, entity.feed, landing, 4)
+        store = TableStore(spark, os.path.join(scratch_dir, name, "store"))
+        checkpoint = os.path.join(scratch_dir, name, "checkpoint")
+        want = as_bag(_batch_result(entity, read_feed(spark, small_dir, entity.feed)).collect())
+        for _ in range(2):
+            got = _stream_fold(spark, name, landing, store, checkpoint)
+            assert as_bag(got.collect()) == want
+            assert list(cdc.StateTable(spark, store, name).folders("changes")) == [0, 1, 2, 3]
+
+
+def test_bases_and_replays_leave_the_state_unchanged(spark, small_dir, scratch_dir):
     entity = ENTITIES["orders"]
-    store = TableStore(spark, scratch_dir)
-    table = cdc.StateTable(spark, store, "orders")
     feed = read_feed(spark, small_dir, entity.feed)
-    early = feed.where(F.col("_stg_load_time") < F.lit("2017-06-01").cast("timestamp"))
-    late = feed.where(F.col("_stg_load_time") >= F.lit("2017-06-01").cast("timestamp"))
-    table.write(cdc.fold(entity, table.read_before(1), late), 1)
-    table.write(cdc.fold(entity, table.read_before(2), early), 2)
-    once = as_bag(table.current().collect())
-    table.write(cdc.fold(entity, table.read_before(2), early), 2)
-    assert as_bag(table.current().collect()) == once
-    assert once == as_bag(_batch_result(spark, small_dir, "orders").collect())
+    table = cdc.StateTable(spark, TableStore(spark, scratch_dir), entity, batches_per_base=2)
+    parts = [feed.where(F.abs(F.hash("_stg_file_name")) % 5 == n) for n in range(5)]
+    for n, part in enumerate(parts):
+        table.add(part, n)
+        if n in (1, 3, 4):
+            table.add(part, n)
+    assert list(table.folders("base")) == [1, 3]
+    assert as_bag(table.current().collect()) == as_bag(_batch_result(entity, feed).collect())
+
+
+def test_a_batch_writes_its_own_keys_and_ties_are_judged_as_landed(spark, scratch_dir):
+    # made up for the test: two versions of one order that differ in how a time is written
+    entity = ENTITIES["orders"]
+    rows = [("o1", "c", "shipped", "2018-01-01 09:00:00", approved, None, None, None, None, "f", None)
+            for approved in ("2018-01-01 11:00:00", "02/01/2018 11:00")]
+    other = ("o2", *rows[0][1:])
+    frame = lambda *r: spark.createDataFrame(r, FEED_SCHEMAS["order_feed"])
+    want = as_bag(_batch_result(entity, frame(*rows, other)).collect())
+    for n, batches in enumerate([(rows[0], rows[1]), (rows[1], rows[0])]):
+        table = cdc.StateTable(spark, TableStore(spark, f"{scratch_dir}/{n}"), entity)
+        table.add(frame(batches[0], other), 0)
+        table.add(frame(batches[1]), 1)
+        assert as_bag(table.current().collect()) == want
+        assert [r["order_id"] for r in
+                spark.read.parquet(table.folders("changes")[1]).collect()] == ["o1"]
 
 
 def test_streamed_customers_and_sellers_equal_the_batch_build(spark, small_dir):
