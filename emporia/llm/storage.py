@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporia.session import new_run_folder
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -23,6 +24,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on send Python workers at most 4 MB of rows at once.
+
+    Batches of long texts otherwise take hundreds of megabytes per executor.
+    The session keeps the setting, as results run after the function that
+    describes them has returned.
+    """
+    spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the checkpoint folder and read again.
 

@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from emporia.llm.perfect_hash import PerfectHash, key_print
-from emporia.llm.storage import setting
+from emporia.llm.storage import send_small_batches
 from emporia.llm.words import pieces
 
 TEXT_BYTES_PER_FILE = 32 << 20
 KEYS_PER_BUCKET = 50_000
 _KNOWN_WORDS = 450_000  # kept encodings per Python worker: about 90 MB
-_BATCH_BYTES = "4m"  # of text sent to a worker at once
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
 _MARKS = frozenset(b".,")
@@ -225,10 +224,10 @@ class TokenStore:
         files = max(1, -(-size // text_bytes_per_file))
         rows = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("key"),
                                 F.col("text").cast("binary").alias("text"))
-        with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
-            rows.repartitionByRange(files, "key").sortWithinPartitions("key") \
-                .mapInArrow(_file_writer(tokenizer_file, end_id, by_word), "value binary") \
-                .select(F.col("value").cast("string")).write.text(f"{path}/ids")
+        send_small_batches(spark)
+        rows.repartitionByRange(files, "key").sortWithinPartitions("key") \
+            .mapInArrow(_file_writer(tokenizer_file, end_id, by_word), "value binary") \
+            .select(F.col("value").cast("string")).write.text(f"{path}/ids")
         store = cls(spark, path)
         entries = store.entries().select("key", "file", "first", "n_tokens").persist()
         entries.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")) \

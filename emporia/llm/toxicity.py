@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.storage import send_small_batches
 from emporia.llm.words import ALPHANUMERIC, runs, split_words
 
 # Fitting reads at most so many labelled texts, of at most so many words each.
 SAMPLE_TEXTS = 8_000
 SAMPLE_WORDS = 5_000
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 15, 8, (1, 2, 3), 8
-_PLACES = 1 << 20  # words whose filter values are held at once
+_PLACES = 1 << 17  # words whose filter values are held at once
+_RUN_BYTES = 1 << 20  # of text scored at once
 _SEED = 7
 _PRIOR_TEXTS = 5  # weigh against what a word's own texts say
 _RATE, _WORD_RATE = 0.05, 0.005
@@ -62,7 +64,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each text of a binary array."""
         out = [np.empty(0)]
-        for a, b in runs(texts):
+        for a, b in runs(texts, _RUN_BYTES):
             ids, first = word_ids(texts[a:b])
             out.append(1 / (1 + np.exp(-(self.peaks(ids, first) @ self.weights + self.bias))))
         return np.concatenate(out).astype(float)
@@ -159,6 +161,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, by_language: int = 200
     there. Null labels and texts are passed over; without any label of either
     kind every score is low.
     """
+    send_small_batches(documents.sparkSession)
     sample = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id") \
         .agg(F.max("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
@@ -170,10 +173,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, by_language: int = 200
                          for a, b in zip(first, first[1:])], pa.binary())
 
     # the sample is bounded above, so it is the side to broadcast
-    rows = documents.where("text is not null").select("doc_id", "text", "lang").join(F.broadcast(sample), "doc_id") \
-        .select("doc_id", "toxic", "lang", to_rows(F.col("text").cast("binary")).alias("ids")) \
-        .where("ids is not null").limit(SAMPLE_TEXTS).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.ids))
+    rows = documents.where("text is not null").select("doc_id", "text", "lang") \
+        .join(F.broadcast(sample), "doc_id").limit(SAMPLE_TEXTS) \
+        .select("doc_id", "toxic", "lang", to_rows(F.col("text").cast("binary")).alias("ids")).collect()
+    # left out here, as Spark would work a filtered column out twice
+    rows = sorted((r for r in rows if r.ids is not None), key=lambda r: (r.doc_id, r.ids))
     texts = [np.frombuffer(r.ids, np.int32) for r in rows]
     toxic = np.array([r.toxic for r in rows], dtype=np.int64)
     check = np.arange(len(rows)) % 5 == 4 if len(rows) >= 5 * by_language else np.zeros(len(rows), bool)
