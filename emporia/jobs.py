@@ -3,7 +3,9 @@ and returns its result as a DataFrame.
 
 Jobs that store tables (silver, gold, raw, landing, stream state) do so in a
 fresh folder under the session's ``spark.checkpoint.dir``; nothing is
-written next to the source tables.
+written next to the source tables. Silver, mart and refresh jobs take a
+``root`` folder instead to keep their tables there: a later run then upserts
+new rows into the silver tables and replaces the marts.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ from emporia.sources.feeds import read_feed, read_rate_payloads
 from emporia.sources.tables import TableStore
 
 
-def _medallion(spark: SparkSession, source_dir: str, at: dt.datetime | None = None) -> Medallion:
-    store = TableStore(spark, new_run_folder(spark, "medallion"))
+def _medallion(spark: SparkSession, source_dir: str, at: dt.datetime | None = None,
+               root: str | None = None) -> Medallion:
+    store = TableStore(spark, root or new_run_folder(spark, "medallion"))
     return Medallion(spark, store, source_dir, at)
 
 
@@ -89,44 +92,44 @@ def stg_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Silver: full builds, stored in the silver namespace -----------------------
 
-def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current customers, stored."""
-    return _medallion(spark, source_dir).silver("customers")
+    return _medallion(spark, source_dir, root=root).silver("customers")
 
 
-def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current orders, stored."""
-    return _medallion(spark, source_dir).silver("orders")
+    return _medallion(spark, source_dir, root=root).silver("orders")
 
 
-def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_order_items(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current order lines, stored."""
-    return _medallion(spark, source_dir).silver("order_items")
+    return _medallion(spark, source_dir, root=root).silver("order_items")
 
 
-def silver_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_order_payments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current payments, stored."""
-    return _medallion(spark, source_dir).silver("order_payments")
+    return _medallion(spark, source_dir, root=root).silver("order_payments")
 
 
-def silver_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_order_reviews(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current reviews, stored."""
-    return _medallion(spark, source_dir).silver("order_reviews")
+    return _medallion(spark, source_dir, root=root).silver("order_reviews")
 
 
-def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current products, stored."""
-    return _medallion(spark, source_dir).silver("products")
+    return _medallion(spark, source_dir, root=root).silver("products")
 
 
-def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_sellers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current sellers, stored."""
-    return _medallion(spark, source_dir).silver("sellers")
+    return _medallion(spark, source_dir, root=root).silver("sellers")
 
 
-def silver_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_exchange_rates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily rate table, stored."""
-    return _medallion(spark, source_dir).silver("exchange_rates")
+    return _medallion(spark, source_dir, root=root).silver("exchange_rates")
 
 
 # Rollups over current tables -----------------------------------------------
@@ -167,29 +170,29 @@ def order_day_rate_asof(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Gold marts -----------------------------------------------------------------
 
-def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order fact, stored in the gold namespace."""
-    return _medallion(spark, source_dir).gold("fact_orders")
+    return _medallion(spark, source_dir, root=root).gold("fact_orders")
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Customer dimension over the stored order fact, stored."""
-    return _medallion(spark, source_dir).gold("dim_customers")
+    return _medallion(spark, source_dir, root=root).gold("dim_customers")
 
 
-def fact_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_product_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Product performance mart, stored."""
-    return _medallion(spark, source_dir).gold("fact_product_performance")
+    return _medallion(spark, source_dir, root=root).gold("fact_product_performance")
 
 
-def fact_revenue_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_revenue_usd(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Delivered-order revenue in BRL and USD, stored."""
-    return _medallion(spark, source_dir).gold("fact_revenue_usd")
+    return _medallion(spark, source_dir, root=root).gold("fact_revenue_usd")
 
 
-def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_delivery_performance(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Delivery measures per current seller, stored in the gold namespace."""
-    return _medallion(spark, source_dir).gold("seller_delivery_performance")
+    return _medallion(spark, source_dir, root=root).gold("seller_delivery_performance")
 
 
 # Reports --------------------------------------------------------------------
@@ -269,12 +272,13 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_medallion(spark: SparkSession, source_dir: str,
-                      at: dt.datetime | None = None, fail_on_error: bool = False) -> DataFrame:
+                      at: dt.datetime | None = None, fail_on_error: bool = False,
+                      root: str | None = None) -> DataFrame:
     """Full refresh: staging, eight silver tables, four marts, then checks.
 
     Returns one row per built object with its layer and row count.
     """
-    return _medallion(spark, source_dir, at).refresh(fail_on_error=fail_on_error)
+    return _medallion(spark, source_dir, at, root).refresh(fail_on_error=fail_on_error)
 
 
 # Incremental refreshes -------------------------------------------------------

@@ -73,12 +73,17 @@ class Medallion:
         return bronze.stage(entity, self.raw(entity))
 
     def silver(self, entity: str) -> DataFrame:
-        """The stored silver table, fully built from raw on first use."""
+        """The stored silver table, brought up to date on first use."""
         if entity not in self._silver:
-            built = silver.silver_model(entity, self.raw(entity), self.at)
-            self._silver[entity] = self.store.write(built, SILVER, entity)
+            self._silver[entity] = self._refreshed(entity)
         return self._silver[entity]
 
+    def _refreshed(self, entity: str) -> DataFrame:
+        """Build the table in full, or upsert new rows if the store already has it."""
+        stored = self.store.read(SILVER, entity)
+        return self.store.write(silver.silver_model(entity, self.raw(entity), self.at, stored),
+                                SILVER, entity)
+
     def current(self, entity: str, columns: list[str]) -> DataFrame:
         """Some columns of an entity's current rows: from its silver table if
         this run has one, else straight from raw without storing anything."""
@@ -122,9 +127,7 @@ class Medallion:
         leave the cluster idle between jobs."""
         todo = [e for e in entities if e not in self._silver]
         with ThreadPoolExecutor(self.threads) as pool:
-            built = list(pool.map(
-                lambda e: self.store.write(silver.silver_model(e, self.raw(e), self.at),
-                                           SILVER, e), todo))
+            built = list(pool.map(self._refreshed, todo))
         self._silver.update(zip(todo, built))
         first = [m for m in marts if m != "dim_customers" and m not in self._gold]
         with ThreadPoolExecutor(self.threads) as pool:

@@ -24,11 +24,9 @@ RECOMMENDED_CONF = {
 }
 
 
-# Starting points for runs over many terabytes: start from many shuffle
-# partitions and let adaptive execution coalesce them to about 128 MB each,
-# split skewed partitions of joins, and read files in 256 MB splits.
+# Starting points for runs over many terabytes: split skewed partitions of
+# joins, coalesce small ones to about 128 MB, and read files in 256 MB splits.
 LARGE_RUN_CONF = {
-    "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.files.maxPartitionBytes": "256m",
@@ -36,6 +34,16 @@ LARGE_RUN_CONF = {
 }
 
 
+def large_run_conf(input_bytes: int) -> dict[str, str]:
+    """``LARGE_RUN_CONF`` with shuffle partitions of about 128 MB for an input of this size.
+
+    Adaptive execution merges small partitions but never splits those of an
+    aggregation, so their number must follow the input.
+    """
+    partitions = max(200, -(-input_bytes // (128 << 20)))
+    return {**LARGE_RUN_CONF, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 def build_session(master: str | None = None, app_name: str = "emporia",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
