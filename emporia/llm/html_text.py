@@ -19,9 +19,10 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_SPAN = re.compile(r"colspan\s*=\s*[\"']?(\d+)", re.I)
-_START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(-?\d+)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))"
+                           r"\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_INTEGER = re.compile(r"\s*(-?\d+)")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
@@ -50,6 +51,14 @@ _ENDS_P = BLOCKS - {"tr", "option", "caption", "legend", "body", "html"}
 _SCOPE = {"table", "td", "th", "caption", "button"}
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Names and values of a start tag's attributes; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 def _walk(html: str) -> Iterator[tuple[str, str, str]]:
     """The tree in document order: (start, tag, attributes), (text, "", text), (end, tag, "")."""
     open_: list[str] = []
@@ -186,7 +195,9 @@ def visible_text(html: str | None) -> str:
                 out.add(unescape(value), as_is > 0)
             continue
         if kind == "start":
-            hides = tag in INVISIBLE or bool(value and _HIDDEN.search(value))
+            attributes = _attributes(value) if value else {}
+            hides = (tag in INVISIBLE or "hidden" in attributes
+                     or bool(_HIDING_STYLE.search(attributes.get("style", ""))))
             shown.append((hides, tag in ("pre", "textarea", "xmp")))
             hidden, as_is = hidden + hides, as_is + shown[-1][1]
         if not hidden:
@@ -206,7 +217,7 @@ def visible_text(html: str | None) -> str:
                 if not tables[-1][1]:
                     tables[-1][1].append([])
                 columns.append(_Column())
-                span = _SPAN.search(value)
+                span = _INTEGER.match(attributes.get("colspan", ""))
                 tables[-1][1][-1].append((columns[-1].lines, max(1, int(span[1][:4])) if span else 1))
             elif tables and tag in ("td", "th") and len(columns) > tables[-1][0]:
                 columns.pop().text()
@@ -215,7 +226,7 @@ def visible_text(html: str | None) -> str:
                 out.new_line(apart=tag in APART and not nested)
                 if tag in ("ul", "ol"):
                     if kind == "start":
-                        start = _START.search(value)
+                        start = _INTEGER.match(attributes.get("start", ""))
                         lists.append([tag, int(start[1]) if start else 1])
                     elif lists:
                         lists.pop()

@@ -58,6 +58,16 @@ def test_page_layout():
     assert visible_text("</td></p><td>x</table> a < b") == "x a < b"
 
 
+def test_only_hiding_attributes_hide():
+    for shown in ('title="A hidden gem"', 'style="overflow: hidden !important"', 'data-x=hidden',
+                  'class="nav hidden md:flex"', "alt='display:none'", 'aria-hidden="false"'):
+        assert visible_text(f"<a {shown}>x</a>") == "x", shown
+    for hiding in ("hidden", 'class=a HIDDEN=""', 'style="color:red; Display : none"', "id=a hidden/",
+                   "style='visibility:hidden !important;top:0'", "style=display:none"):
+        assert visible_text(f"<a {hiding}>x</a>y") == "y", hiding
+    assert visible_text('<ol title="a start=7" start="3"><li>x</ol>') == "3. x"
+
+
 def test_licences_come_from_notices_or_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y", None),
              ("a/b/c/LICENSE.txt", "Apache License\nVersion 2.0"), ("a/b/c/d/z", "more"),
