@@ -49,6 +49,8 @@ IMPLIED_END = {
 }
 _ENDS_P = BLOCKS - {"tr", "option", "caption", "legend", "body", "html"}
 _SCOPE = {"table", "td", "th", "caption", "button"}
+# End tags look for their element no further out than these; all others stop at _SCOPE.
+_END_SCOPE = dict.fromkeys(_ROWS, {"table"}) | {"table": set(), "li": _SCOPE | {"ul", "ol", "menu"}}
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -64,13 +66,16 @@ def _walk(html: str) -> Iterator[tuple[str, str, str]]:
     open_: list[str] = []
     at = 0
 
-    def close(names: set[str], stop: set[str]) -> Iterator[tuple[str, str, str]]:
-        """End the outermost of the named elements inside ``stop``, with all it holds."""
-        k = len(open_)
-        while k and open_[k - 1] not in stop:
-            k -= 1
-        inner = next((i for i in range(k, len(open_)) if open_[i] in names), None)
-        while inner is not None and len(open_) > inner:
+    def close(names: set[str], stop: set[str], innermost: bool = False) -> Iterator[tuple[str, str, str]]:
+        """End one of the named elements inside ``stop``, the outermost if not told otherwise,
+        with all it holds."""
+        found = None
+        for i in range(len(open_) - 1, -1, -1):
+            if open_[i] in names:
+                found = i
+            if open_[i] in stop or (innermost and found is not None):
+                break
+        while found is not None and len(open_) > found:
             yield "end", open_.pop(), ""
 
     while at < len(html):
@@ -87,7 +92,7 @@ def _walk(html: str) -> Iterator[tuple[str, str, str]]:
         tag = tag.lower()
         if slash:
             if tag in open_:
-                yield from close({tag}, set() if tag in _SCOPE else _SCOPE - {tag})
+                yield from close({tag}, _END_SCOPE.get(tag, _SCOPE), innermost=True)
             continue
         if tag in _ENDS_P:
             yield from close({"p"}, _SCOPE)

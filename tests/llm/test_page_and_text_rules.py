@@ -68,6 +68,16 @@ def test_only_hiding_attributes_hide():
     assert visible_text('<ol title="a start=7" start="3"><li>x</ol>') == "3. x"
 
 
+def test_end_tags_close_the_innermost_element():
+    assert visible_text('<div style="display:none"><div>a</div>b</div>c') == "c"
+    assert visible_text("<ol><li>a<ol><li>b</li><li>c</li></ol></li><li>d</li></ol>") == (
+        "1. a\n   1. b\n   2. c\n2. d")
+    assert visible_text("<ul><li>a<ol></li><li>b</li></ol></li></ul>") == "- a\n  1. b"
+    assert visible_text("<table><tr><td>a</td><td><table><tr><td>b</td><td>c</td></tr><tr><td>d</td></tr>"
+                        "</table></td><td>e</td></tr><tr><td>f</td></tr></table>") == (
+        "a  b  c  e\n   d\nf")
+
+
 def test_licences_come_from_notices_or_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("c/y", None),
              ("a/b/c/LICENSE.txt", "Apache License\nVersion 2.0"), ("a/b/c/d/z", "more"),
