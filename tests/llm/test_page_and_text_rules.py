@@ -91,6 +91,31 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
         "a/w": ("CC-BY-NC-4.0", "notice", "a/w"), "top": (None, None, None)}
 
 
+def test_licences_are_told_from_their_neighbours(spark):
+    header = ("# This program is free software; you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU {}General Public License as published by\n"
+              "# the Free Software Foundation; either version {} of the License, or\n"
+              "# (at your option) any later version.\nimport os\n")
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC-ND 3.0.": "CC-BY-NC-ND-3.0", "License: CC0 1.0": "CC0-1.0",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Released under the ISC License": "ISC", "Released under the BSD 2-Clause License": "BSD-2-Clause",
+        "Released under the BSD 3-clause licence": "BSD-3-Clause", "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0", "This is released under the Unlicense": "Unlicense",
+        header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0",
+        header.format("Lesser ", "2.1"): "LGPL-2.1", header.format("Affero ", 3): "AGPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007\n": "LGPL-3.0",
+        "Licensed under the Eclipse Public License, Version 2.0": None, "Released under the Foo License": None,
+        "This work is licensed under the GNU General Public License, version 9.": None}
+    files = spark.createDataFrame([(t, t) for t in notices], "path string, text string") \
+        .withColumn("path", F.concat(F.md5("path"), F.lit("/x")))
+    got = scan_licences(files, template_table(spark)).join(files, "path").collect()
+    assert {r.text: r.licence for r in got} == notices
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     words, bad = [f"w{i}" for i in range(400)], ["grobble", "snark", "flub"]  # made-up insults
