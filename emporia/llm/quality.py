@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 _WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-# Frequent short words of English, German, French and Spanish prose.
+# Frequent short words of prose in these languages; texts in others are not judged by them.
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
 STOP_WORDS = [
     "the", "and", "of", "to", "in", "is", "that", "with", "for", "on",
     "der", "die", "das", "und", "ist", "nicht", "von", "mit", "zu", "den",
@@ -24,7 +25,7 @@ STOP_WORDS = [
 
 # (measure, least, most): a document is kept if every measure lies within its bounds.
 THRESHOLDS: list[tuple[str, float | None, float | None]] = [
-    ("n_words", 50, 100_000),
+    ("n_words", 50, None),
     ("mean_word_chars", 2, 12),
     ("symbols_per_word", None, 0.1),
     ("n_stop_words", 2, None),
@@ -91,21 +92,25 @@ def measures(text: Column) -> Column:
 
 def judge_quality(documents: DataFrame, thresholds: list[tuple[str, float | None, float | None]]
                   = THRESHOLDS) -> DataFrame:
-    """Measure every document (doc_id, text) and hold it against the threshold table.
+    """Measure every document (doc_id, text, lang) and hold it against the threshold table.
 
     Words end at white space; lines without a word count nowhere. Returns one
     row per row: doc_id, n_words, word_chars (characters in words), n_symbols
     (any of SYMBOLS), n_dup_lines (equal to an earlier line), n_repeat_words
     (in a run of three words that returns), the measures that the table names,
     base_failed (under 50 words, or more than half of them repeated) and kept.
-    A null or empty text has no words and fails.
+    A null or empty text has no words and fails. Bounds on n_stop_words hold only where
+    ``lang`` (such as en or en-GB) is one of STOP_WORD_LANGUAGES; the column may be missing.
     """
+    lang = F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0)) if "lang" in documents.columns else F.lit(None)
+    has_stop_words = F.coalesce(lang.isin(STOP_WORD_LANGUAGES), F.lit(False))
     # the measures are read many times below, so Spark keeps them in a projection of their own
-    found = documents.select("doc_id", measures(F.col("text")).alias("m"))
-    flat = found.select("doc_id", "m.words.*", "m.lines.*", "m.n_symbols")
+    found = documents.select("doc_id", has_stop_words.alias("has_stop_words"),
+                             measures(F.col("text")).alias("m"))
+    flat = found.select("doc_id", "has_stop_words", "m.words.*", "m.lines.*", "m.n_symbols")
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     rated = flat.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words",
+        "doc_id", "has_stop_words", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words",
         share(F.col("word_chars"), F.col("n_words")).alias("mean_word_chars"),
         share(F.col("n_symbols"), F.col("n_words")).alias("symbols_per_word"),
         share(F.col("n_dup_lines"), F.col("n_lines")).alias("duplicate_line_share"),
@@ -115,8 +120,9 @@ def judge_quality(documents: DataFrame, thresholds: list[tuple[str, float | None
         .alias("base_failed"))
     within = ~F.col("base_failed")
     for name, least, most in thresholds:
+        exempt = ~F.col("has_stop_words") if name == "n_stop_words" else F.lit(False)
         if least is not None:
-            within &= F.col(name) >= least
+            within &= exempt | (F.col(name) >= least)
         if most is not None:
-            within &= F.col(name) <= most
-    return rated.withColumn("kept", within)
+            within &= exempt | (F.col(name) <= most)
+    return rated.withColumn("kept", within).drop("has_stop_words")

@@ -49,6 +49,17 @@ def test_quality_measures_match_plain_counts(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_texts_and_other_languages_are_kept(spark):
+    rng = random.Random(8)
+    prose = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(100_001))
+    short = prose[:700]
+    rows = [(0, "the and " + prose, "en"), (1, short, "pl"), (2, short, "en"), (3, short, "de-AT"),
+            (4, short, None), (5, "the and " + short, "EN")]
+    texts = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in judge_quality(texts).where("kept").collect()} == {0, 1, 4, 5}
+    assert judge_quality(texts.drop("lang")).where("kept").count() == len(rows)
+
+
 def test_page_layout():
     page = ("<title>no</title><h1>Head</h1>one <b>two<p>three<br>four<ul><li>a<li hidden>b<li>c</ul>"
             "<table><tr><th>Name<th>Qty<tr><td>long name<td>1</table><script>'</p>'</script>&lt;end")
