@@ -1,5 +1,6 @@
 """Runnable corpus jobs: each takes a session and the folder holding the tables
 ``documents``, ``benchmark``, ``labels`` and ``pages`` and returns its result.
+``formatted_conversations`` takes the conversations themselves.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import (
+    chat,
     decontamination,
     html_text,
     mixing,
     quality,
     repeats,
+    resampling,
     simhash,
     toxicity,
     url_filter,
@@ -107,3 +110,28 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its quality measures and verdict."""
     return quality.judge_quality(_table(spark, source_dir, "documents"))
+
+
+def target_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its rank in a draw that favours texts like the benchmark's."""
+    drawn = resampling.resample(_table(spark, source_dir, "documents"),
+                                _table(spark, source_dir, "benchmark"))
+    return drawn.drop("n_words")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of formatted conversations, read back from the formatted texts.
+
+    ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the
+    text under the loss mask.
+    """
+    formatted = chat.format_conversations(conversations)
+    turns = F.array_join(F.transform("read", lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = chat.learned_text("text", "learned")
+    return formatted.withColumn("read", chat.read_turns(F.col("text"))).select(
+        "conv_id", F.size("read").cast("long").alias("n_turns"),
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
