@@ -11,7 +11,9 @@ new rows into the silver tables and replaces the marts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,15 +274,43 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_medallion(spark: SparkSession, source_dir: str,
-                      at: dt.datetime | None = None, fail_on_error: bool = False,
+                      at: dt.datetime | None = None, fail_on_error: bool = True,
                       root: str | None = None) -> DataFrame:
     """Full refresh: staging, eight silver tables, four marts, then checks.
 
-    Returns one row per built object with its layer and row count.
+    Returns one row per built object with its layer and row count. A failed
+    check raises ``QualityCheckFailed`` once the tables are stored, unless
+    ``fail_on_error`` is False.
     """
     return _medallion(spark, source_dir, at, root).refresh(fail_on_error=fail_on_error)
 
 
+# Three runs over growing raw tables: the last one sees every row.
+RUN_TIMES = (dt.datetime(2017, 7, 1, tzinfo=dt.timezone.utc),
+             dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc),
+             dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def refresh_lasting_tables(spark: SparkSession, source_dir: str,
+                           run_times: Sequence[dt.datetime] = RUN_TIMES,
+                           root: str | None = None) -> DataFrame:
+    """Refresh the stored silver tables and replace the marts, run after run on one root.
+
+    Each run sees the raw rows loaded by its time. The first one builds the
+    silver tables; later ones write only the rows that changed. Returns per run
+    and table the rows it wrote and the rows held afterwards.
+    """
+    store = TableStore(spark, root or new_run_folder(spark, "lasting"))
+    feeds = {e: read_feed(spark, source_dir, ENTITIES[e].feed) for e in ENTITY_ORDER}
+    reports = []
+    for run, at in enumerate(run_times, 1):
+        loaded = {e: incremental.loaded_by(feed, e, at) for e, feed in feeds.items()}
+        m = Medallion(spark, store, at=at, raw_reader=loaded.get)
+        m.build()
+        reports.append(m.written().select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 # Incremental refreshes -------------------------------------------------------
 
 def _two_runs(spark: SparkSession, source_dir: str, entity: str,
@@ -345,15 +375,15 @@ def silver_exchange_rates_incremental(spark: SparkSession, source_dir: str,
 def incremental_silver_refresh(spark: SparkSession, source_dir: str,
                                cutoff: dt.datetime = incremental.DEFAULT_CUTOFF,
                                at: dt.datetime | None = None,
-                               fail_on_error: bool = False) -> DataFrame:
+                               fail_on_error: bool = True) -> DataFrame:
     """Daily refresh of all eight silver tables, then marts and checks.
 
     The tables are first built from rows loaded by ``cutoff``; the refresh
     then takes every newer row by each table's high-water mark and upserts
     it. Marts are rebuilt from the refreshed tables and the quality suite
-    runs; with ``fail_on_error`` a failed check raises ``QualityCheckFailed``
-    after the tables are stored. Returns per silver table its rows after the first build, after the
-    refresh, and the rows the refresh wrote.
+    runs; a failed check raises ``QualityCheckFailed`` after the tables are
+    stored, unless ``fail_on_error`` is False. Returns per silver table its
+    rows after the first build, after the refresh, and the rows the refresh wrote.
     """
     store = TableStore(spark, new_run_folder(spark, "incremental"))
     at = at or now_utc()

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.entities import ENTITIES, SILVER_LOADED_AT
-from emporia.plans.medallion import SILVER, now_utc
-from emporia.plans.silver import silver_model
+from emporia.plans.medallion import now_utc
+from emporia.plans.silver import refreshed, silver_table
 from emporia.sources.tables import TableStore
 
 # Default cut-off between the first build and the incremental run.
@@ -36,9 +36,8 @@ def loaded_by(raw: DataFrame, entity: str, cutoff: dt.datetime) -> DataFrame:
 def incremental_refresh(store: TableStore, entity: str, raw: DataFrame,
                         at: dt.datetime | None = None) -> DataFrame:
     """One daily run: upsert rows past the stored mark (a full build if the
-    table does not exist yet) and store the result as the next version."""
-    target = store.read(SILVER, entity)
-    return store.write(silver_model(entity, raw, at or now_utc(), target), SILVER, entity)
+    table does not exist yet), writing only the changed rows."""
+    return refreshed(store, entity, raw, at or now_utc())
 
 
 def refresh_in_two_runs(store: TableStore, entity: str, raw: DataFrame,
@@ -59,7 +58,7 @@ def refresh_summary(store: TableStore, entities: list[str], first: dict[str, int
     parts = []
     stamp = F.lit(at).cast("timestamp")
     for entity in entities:
-        table = store.read(SILVER, entity)
+        table = silver_table(store, entity).read()
         parts.append(table.agg(
             F.count(F.lit(1)).alias("rows_after_refresh"),
             F.count_if(F.col(SILVER_LOADED_AT) == stamp).alias("rows_refreshed"))

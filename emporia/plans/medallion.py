@@ -16,13 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.entities import ENTITIES
+from emporia.entities import ENTITIES, GOLD_LOADED_AT, SILVER_LOADED_AT
 from emporia.operators import table_row_counts
 from emporia.plans import bronze, gold, quality, silver
 from emporia.sources.feeds import read_feed
+from emporia.plans.silver import SILVER
 from emporia.sources.tables import TableStore
 
-SILVER = "silver"
 GOLD = "gold"
 BRONZE = "bronze"
 
@@ -80,15 +80,17 @@ class Medallion:
 
     def _refreshed(self, entity: str) -> DataFrame:
         """Build the table in full, or upsert new rows if the store already has it."""
-        stored = self.store.read(SILVER, entity)
-        return self.store.write(silver.silver_model(entity, self.raw(entity), self.at, stored),
-                                SILVER, entity)
+        return silver.refreshed(self.store, entity, self.raw(entity), self.at)
 
     def current(self, entity: str, columns: list[str]) -> DataFrame:
-        """Some columns of an entity's current rows: from its silver table if
-        this run has one, else straight from raw without storing anything."""
-        if entity in self._silver:
-            return self._silver[entity].select(*columns)
+        """Some columns of an entity's current rows: from its silver table if the
+        store has one, else straight from raw without storing anything.
+
+        A stored table can hold less than raw does, as refreshes leave out late
+        rows, so every mart has to read it where there is one.
+        """
+        if entity in self._silver or self.store.exists(SILVER, entity):
+            return self.silver(entity).select(*columns)
         return silver.current_values(entity, self.raw(entity), columns)
 
     def use_silver(self, entity: str, table: DataFrame) -> None:
@@ -121,6 +123,27 @@ class Medallion:
                 self.current("orders", ["order_id", *bronze.ORDER_MILESTONES]), self.at)
         raise KeyError(mart)
 
+    def table(self, name: str) -> DataFrame | None:
+        """A stored table by its name, such as silver_orders or fact_orders; None if not stored."""
+        if name.startswith("silver_"):
+            return silver.silver_table(self.store, name.removeprefix("silver_")).read()
+        return self.store.read(GOLD, name)
+
+    def written(self) -> DataFrame:
+        """Per stored table: its name, the rows stamped with this run's time, and all its rows."""
+        names = [*[f"silver_{e}" for e in ENTITY_ORDER], *MARTS]
+        counts = []
+        for name in names:
+            stamp = SILVER_LOADED_AT if name.startswith("silver_") else GOLD_LOADED_AT
+            now = F.col(stamp) == F.lit(self.at).cast("timestamp")
+            counts.append(self.table(name).agg(F.count_if(now).alias("rows_written"),
+                                               F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(name).alias("table_name"), "rows_written", "row_count"))
+        out = counts[0]
+        for more in counts[1:]:
+            out = out.union(more)
+        return out
+
     def build(self, entities=ENTITY_ORDER, marts=MARTS) -> None:
         """Build silver tables, then marts, submitting independent tables as
         concurrent Spark jobs (``threads`` at a time) so small tables do not

@@ -3,7 +3,7 @@
 Every model follows one pattern, parameterised by ``emporia.entities``:
 filter to new rows (incremental runs only), drop rows without a key (where
 the entity says so), keep the latest version per key, clean it, stamp
-``_silver_loaded_at`` and upsert into the stored table.
+``_silver_loaded_at`` and upsert into the stored table (``refreshed``).
 
 The latest version is chosen over the landed (raw) values; cleaning, such as
 parsing milestones or title-casing a city, happens after the choice.
@@ -22,9 +22,12 @@ from emporia.operators import (
     incremental_by_event_time,
     incremental_by_load_time,
     latest_per_key,
-    merge_upsert,
 )
 from emporia.plans.bronze import ORDER_MILESTONES, product_columns, stg_exchange_rates
+from emporia.sources.keyed import KeyedTable
+from emporia.sources.tables import TableStore
+
+SILVER = "silver"
 
 
 def _has_keys(entity: Entity):
@@ -82,22 +85,35 @@ def latest_versions(entity: Entity, raw: DataFrame, target: DataFrame | None = N
 
 
 def silver_model(entity: Entity | str, raw: DataFrame, at: dt.datetime | None = None,
-                 target: DataFrame | None = None) -> DataFrame:
-    """The silver table's next contents.
+                 stored: DataFrame | None = None) -> DataFrame:
+    """The rows a run writes: the latest version per key, cleaned and stamped.
 
-    ``target=None`` is a first, full build over every raw row. Otherwise only
-    rows past the stored high-water mark are taken, and their latest version
-    per key replaces the stored row with that key or is added; nothing is
-    deleted. Composite keys that may hold NULLs match NULL to NULL.
+    ``stored=None`` is a first, full build over every raw row. Otherwise only
+    rows past the high-water mark of the stored rows are taken.
     """
     entity = ENTITIES[entity] if isinstance(entity, str) else entity
-    rows = rows_taken(entity, raw, target)
-    latest = latest_per_key(rows, entity.keys, entity.order_columns(rows.columns))
-    current = current_columns(entity, latest).withColumn(SILVER_LOADED_AT, audit_stamp(at))
-    if target is None:
-        return current
-    return merge_upsert(target, current, entity.keys, null_safe=not entity.drop_null_keys,
-                        update_keys=rows.select(*entity.keys).distinct())
+    latest = latest_versions(entity, raw, stored)
+    return current_columns(entity, latest).withColumn(SILVER_LOADED_AT, audit_stamp(at))
+
+
+def silver_table(store: TableStore, entity: Entity | str) -> KeyedTable:
+    """The stored silver table. Composite keys that may hold NULLs match NULL to NULL."""
+    entity = ENTITIES[entity] if isinstance(entity, str) else entity
+    return KeyedTable(store, SILVER, entity.name, entity.keys, null_safe=not entity.drop_null_keys)
+
+
+def refreshed(store: TableStore, entity: Entity | str, raw: DataFrame,
+              at: dt.datetime | None = None) -> DataFrame:
+    """Bring the stored silver table up to date and return its current rows.
+
+    A first run builds it in full. Later ones write only rows that are new by
+    the high-water mark; these replace stored rows with their keys or are
+    added, nothing is deleted, and changed columns carry over.
+    """
+    entity = ENTITIES[entity] if isinstance(entity, str) else entity
+    table = silver_table(store, entity)
+    mark = "created_at" if entity.incremental == BY_EVENT_TIME else SILVER_LOADED_AT
+    return table.upsert(silver_model(entity, raw, at, table.stored_values(mark)))
 
 
 def current_values(entity: Entity | str, raw: DataFrame, columns: list[str]) -> DataFrame:

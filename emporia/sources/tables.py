@@ -15,7 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v\d{6,}$")
 
 
 class HadoopFiles:
@@ -51,19 +51,25 @@ class TableStore:
     def table_path(self, namespace: str, name: str) -> str:
         return f"{self.root}/{namespace}/{name}"
 
-    def versions(self, namespace: str, name: str) -> list[int]:
-        found = []
-        for entry in self._fs.list_names(self.table_path(namespace, name)):
-            m = _VERSION.match(entry)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+    def _numbered(self, folder: str) -> list[str]:
+        """The version folders in ``folder``, complete or not, oldest first."""
+        names = [n for n in self._fs.list_names(folder) if _VERSION.match(n)]
+        return sorted(names, key=lambda n: int(n[1:]))
+
+    def complete_folders(self, folder: str) -> list[str]:
+        """Paths of the version folders in ``folder`` that Spark committed, oldest first."""
+        paths = [f"{folder}/{name}" for name in self._numbered(folder)]
+        return [p for p in paths if self._fs.exists(f"{p}/_SUCCESS")]
+
+    def next_folder(self, folder: str) -> str:
+        """A path in ``folder`` for the version after all that are there."""
+        names = self._numbered(folder)
+        return f"{folder}/v{int(names[-1][1:]) + 1 if names else 1:06d}"
 
     def current_path(self, namespace: str, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
-        base = self.table_path(namespace, name)
-        for version in reversed(self.versions(namespace, name)):
-            folder = f"{base}/v{version:06d}"
+        for version in reversed(self._numbered(self.table_path(namespace, name))):
+            folder = f"{self.table_path(namespace, name)}/{version}"
             if self._fs.exists(f"{folder}/_SUCCESS"):
                 return folder
         return None
@@ -78,7 +84,6 @@ class TableStore:
 
     def write(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Store ``df`` as the table's next version and return it read back."""
-        versions = self.versions(namespace, name)
-        folder = f"{self.table_path(namespace, name)}/v{(versions[-1] + 1 if versions else 1):06d}"
+        folder = self.next_folder(self.table_path(namespace, name))
         df.write.mode("errorifexists").parquet(folder)
         return self.spark.read.parquet(folder)

@@ -8,6 +8,11 @@ from emporia import jobs
 from emporia.plans import reference_sql as sql
 from tests.helpers import as_bag
 
+
+def _refresh_despite_failed_checks(spark, source_dir):
+    return jobs.refresh_medallion(spark, source_dir, fail_on_error=False)
+
+
 CASES = [
     (jobs.stg_customers, sql.STAGED_CUSTOMERS),
     (jobs.stg_orders, sql.STAGED_ORDERS),
@@ -36,7 +41,7 @@ CASES = [
     (jobs.orphan_order_customers, sql.ORDERS_WITHOUT_CUSTOMER),
     (jobs.insert_if_absent_customers, sql.CUSTOMER_STORE_AFTER_INSERTS),
     (jobs.quality_report, sql.QUALITY_SUITE_RESULTS),
-    (jobs.refresh_medallion, sql.OBJECT_ROW_COUNTS),
+    (_refresh_despite_failed_checks, sql.OBJECT_ROW_COUNTS),
     (jobs.flatten_rate_payloads, sql.RATES_PER_RESPONSE_AND_DAY),
     (jobs.load_exchange_rates, sql.RATES_TO_APPEND),
     (jobs.raw_record_pack, sql.UNPACKED_ORDER_RECORDS),
