@@ -31,8 +31,18 @@ from emporia.operators import (
     product_stats as product_stats_op,
     review_rollup as review_rollup_op,
 )
-from emporia.plans import bronze, gold, incremental, quality, reports
-from emporia.plans.medallion import ENTITY_ORDER, REVIEW_SCORES, Medallion, now_utc
+from emporia.plans import (
+    baskets,
+    bronze,
+    cohorts,
+    gold,
+    history,
+    incremental,
+    quality,
+    quarantine,
+    reports,
+)
+from emporia.plans.medallion import BRONZE, ENTITY_ORDER, REVIEW_SCORES, Medallion, now_utc
 from emporia.session import new_run_folder
 from emporia.streaming import cdc
 from emporia.sources import rates, raw
@@ -242,8 +252,42 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return reports.preview(stg_orders(spark, source_dir), n)
 
 
+# Customers and products over time ------------------------------------------------
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of products found in one order, with how often and how far beyond chance."""
+    m = _medallion(spark, source_dir)
+    found = baskets.order_products(m.current("order_items", ["order_id", "order_item_id", "product_id"]))
+    found = m.store.write(found, "work", "order_products")
+    return baskets.bought_together(
+        found, m.store.write(baskets.orders_per_product(found), "work", "orders_per_product"))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each customer lived, and from when to when."""
+    return history.address_history(read_feed(spark, source_dir, "customer_feed"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who order again, and what they spend, by month since their first order."""
+    m = _medallion(spark, source_dir)
+    return cohorts.cohort_retention(
+        m.current("orders", ["order_id", "customer_id", "order_purchase_timestamp"]),
+        m.current("customers", ["customer_id", "customer_unique_id"]),
+        m.current("order_payments", ["order_id", "payment_sequential", "payment_value"]))
+
+
 # Checks ---------------------------------------------------------------------
 
+def quarantine_unreadable_values(spark: SparkSession, source_dir: str,
+                                 root: str | None = None) -> DataFrame:
+    """Order dates and product numbers that staging turns into NULL, stored with their lineage."""
+    store = TableStore(spark, root or new_run_folder(spark, "quarantine"))
+    found = quarantine.unreadable_values(read_feed(spark, source_dir, "order_feed"),
+                                         read_feed(spark, source_dir, "product_feed"))
+    return store.write(found, BRONZE, "unreadable_values")
+
+
 def null_order_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order rows lacking a status."""
     return check_not_null(stg_orders(spark, source_dir), "order_status")

@@ -10,7 +10,10 @@ decimals in floating point.
 
 from __future__ import annotations
 
-from emporia.functions.scalar import PLAIN_NUMBER, TIMESTAMP_TEXT
+# A day, then perhaps a clock time with up to six decimals, then perhaps an offset.
+TIMESTAMP_TEXT = ("([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)"
+                  "(Z|[-+][0-9]{2}:?[0-9]{2})?)?")
+PLAIN_NUMBER = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 
 
 def _latest(source: str, keys: str, order: list[str], where: str = "") -> str:
@@ -20,10 +23,10 @@ def _latest(source: str, keys: str, order: list[str], where: str = "") -> str:
 
 
 def _parsed_time(col: str) -> str:
-    pat = TIMESTAMP_TEXT.replace("'", "''")
+    pat = TIMESTAMP_TEXT
     return (f"CASE WHEN regexp_full_match({col}, '{pat}') THEN TRY_CAST("
             f"regexp_extract({col}, '{pat}', 1) || ' ' || "
-            f"coalesce(nullif(regexp_extract({col}, '{pat}', 2), ''), '00:00:00') AS TIMESTAMP) "
+            f"coalesce(nullif(regexp_extract({col}, '{pat}', 3), ''), '00:00:00') AS TIMESTAMP) "
             f"END AS {col}")
 
 
@@ -635,3 +638,69 @@ ORDERS_AFTER_TWO_RUNS = _with(
               "TIMESTAMPTZ '1900-01-01 00:00:00+00') FROM first_run)") + "))") + """
 SELECT * FROM first_run WHERE order_id NOT IN (SELECT order_id FROM second_run)
 UNION ALL SELECT * FROM second_run"""
+
+# Customers and products over time --------------------------------------------
+
+PRODUCT_PAIRS = "WITH " + _CURRENT_ITEMS + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM cur_items
+            WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY ALL)
+SELECT product_a, product_b, orders_together, sa.orders AS orders_a, sb.orders AS orders_b,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets)
+    / (CAST(sa.orders AS DOUBLE) * sb.orders) AS lift
+FROM pairs JOIN sold sa ON sa.product_id = product_a JOIN sold sb ON sb.product_id = product_b"""
+
+# The winning row is looked for anew at every load time of a customer.
+CUSTOMER_ADDRESS_PERIODS = """WITH moments AS (
+  SELECT DISTINCT customer_id, _stg_load_time AS moment FROM customer_feed WHERE customer_id IS NOT NULL),
+known AS (
+  SELECT moment, f.*, row_number() OVER (PARTITION BY f.customer_id, moment ORDER BY
+    created_at DESC NULLS FIRST, _stg_load_time DESC NULLS FIRST, _stg_file_name DESC NULLS FIRST,
+    customer_unique_id DESC NULLS FIRST, customer_zip_code_prefix DESC NULLS FIRST,
+    customer_city DESC NULLS FIRST, customer_state DESC NULLS FIRST) AS place
+  FROM moments m JOIN customer_feed f ON f.customer_id = m.customer_id AND f._stg_load_time <= moment),
+held AS (
+  SELECT customer_id, moment, {zip: customer_zip_code_prefix, city: """ + _title_case("customer_city") + """,
+    state: customer_state} AS address FROM known WHERE place = 1),
+changes AS (
+  SELECT * FROM (SELECT *, lag(address) OVER (PARTITION BY customer_id ORDER BY moment) AS before,
+    row_number() OVER (PARTITION BY customer_id ORDER BY moment) AS n FROM held)
+  WHERE n = 1 OR address IS DISTINCT FROM before)
+SELECT customer_id, address.zip AS customer_zip_code_prefix, address.city AS customer_city,
+  address.state AS customer_state, moment AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM (SELECT *, lead(moment) OVER (PARTITION BY customer_id ORDER BY moment) AS valid_to FROM changes)"""
+
+PEOPLE_BY_MONTHS_SINCE_FIRST_ORDER = "WITH " + ",\n".join(
+    [_CURRENT_ORDERS, _CURRENT_CUSTOMERS, _CURRENT_PAYMENTS]) + """,
+placed AS (SELECT customer_unique_id AS person, o.order_id,
+             CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+           FROM cur_orders o JOIN cur_customers c ON o.customer_id = c.customer_id
+           WHERE order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL),
+started AS (SELECT person, min(month) AS cohort_month FROM placed GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM started GROUP BY cohort_month),
+spent AS (SELECT order_id, sum(payment_value) AS paid FROM cur_payments GROUP BY order_id)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INT) AS month_number,
+  any_value(cohort_size) AS cohort_size, count(DISTINCT person) AS active_customers,
+  count(DISTINCT person) / any_value(cohort_size) AS retention,
+  CAST(coalesce(sum(paid), 0) AS DECIMAL(20,2)) AS total_spent
+FROM placed JOIN started USING (person) JOIN sizes USING (cohort_month) LEFT JOIN spent USING (order_id)
+GROUP BY cohort_month, month"""
+
+
+def _lost(entity: str, table: str, key: str, column: str, parsed: str) -> str:
+    return (f"SELECT '{entity}' AS entity, {key} AS record_id, '{column}' AS column_name, "
+            f"{column} AS raw_value, _stg_file_name, _stg_load_time FROM "
+            f"(SELECT *, {parsed} FROM (SELECT *, {column} AS text FROM {table})) "
+            f"WHERE {column} NOT IN ('', 'NaN') AND staged IS NULL")
+
+
+UNREADABLE_DATES_AND_NUMBERS = "\nUNION ALL ".join(
+    [_lost("orders", "order_feed", "order_id", c, _parsed_time("text").replace("AS text", "AS staged"))
+     for c in _MILESTONES]
+    + [_lost("products", "product_feed", "product_id", c, _number("text", "staged", "DECIMAL(38,0)", True))
+       for c in ("product_name_lenght", "product_description_lenght", "product_photos_qty")]
+    + [_lost("products", "product_feed", "product_id", c, _number("text", "staged", "DECIMAL(10,2)", False))
+       for c in ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")])

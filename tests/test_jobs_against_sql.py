@@ -42,6 +42,10 @@ CASES = [
     (jobs.insert_if_absent_customers, sql.CUSTOMER_STORE_AFTER_INSERTS),
     (jobs.quality_report, sql.QUALITY_SUITE_RESULTS),
     (_refresh_despite_failed_checks, sql.OBJECT_ROW_COUNTS),
+    (jobs.products_bought_together, sql.PRODUCT_PAIRS),
+    (jobs.customer_address_history, sql.CUSTOMER_ADDRESS_PERIODS),
+    (jobs.customer_cohort_retention, sql.PEOPLE_BY_MONTHS_SINCE_FIRST_ORDER),
+    (jobs.quarantine_unreadable_values, sql.UNREADABLE_DATES_AND_NUMBERS),
     (jobs.flatten_rate_payloads, sql.RATES_PER_RESPONSE_AND_DAY),
     (jobs.load_exchange_rates, sql.RATES_TO_APPEND),
     (jobs.raw_record_pack, sql.UNPACKED_ORDER_RECORDS),
