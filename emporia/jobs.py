@@ -35,6 +35,7 @@ from emporia.plans import (
     baskets,
     bronze,
     cohorts,
+    delivery_risk,
     gold,
     history,
     incremental,
@@ -277,6 +278,22 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
         m.current("order_payments", ["order_id", "payment_sequential", "payment_value"]))
 
 
+def late_delivery_risk(spark: SparkSession, source_dir: str,
+                       since: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
+    """How likely each order placed from ``since`` on (shop wall time) is to arrive late.
+
+    Learned from the orders placed and delivered before.
+    """
+    m = _medallion(spark, source_dir)
+    features = m.store.write(delivery_risk.order_features(
+        m.current("orders", ["order_id", "customer_id", "order_purchase_timestamp",
+                             "order_delivered_customer_date", "order_estimated_delivery_date"]),
+        m.current("order_items", ["order_id", "order_item_id", "seller_id", "price", "freight_value"]),
+        m.current("customers", ["customer_id", "customer_state", "customer_zip_code_prefix"]),
+        m.current("sellers", ["seller_id", "seller_state"])), "work", "order_features")
+    return delivery_risk.late_risk(features, delivery_risk.fit_risk(features, since), since)
+
+
 # Checks ---------------------------------------------------------------------
 
 def quarantine_unreadable_values(spark: SparkSession, source_dir: str,
