@@ -119,8 +119,3 @@ def stage(entity: str, raw: DataFrame) -> DataFrame:
     """The staging view of one entity's raw table."""
     return STAGING[entity](raw)
 
-
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a staging model under a name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
