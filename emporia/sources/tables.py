@@ -15,7 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v\d{6,}$")
+_VERSION = re.compile(r"^(?:run=)?v(\d{6,})$")
 
 
 class HadoopFiles:
@@ -51,24 +51,28 @@ class TableStore:
     def table_path(self, namespace: str, name: str) -> str:
         return f"{self.root}/{namespace}/{name}"
 
-    def _numbered(self, folder: str) -> list[str]:
-        """The version folders in ``folder``, complete or not, oldest first."""
-        names = [n for n in self._fs.list_names(folder) if _VERSION.match(n)]
-        return sorted(names, key=lambda n: int(n[1:]))
+    def _numbered(self, folder: str) -> list[tuple[int, str]]:
+        """The version folders in ``folder``, complete or not, by number."""
+        found = ((_VERSION.match(name), name) for name in self._fs.list_names(folder))
+        return sorted((int(m[1]), name) for m, name in found if m)
 
     def complete_folders(self, folder: str) -> list[str]:
         """Paths of the version folders in ``folder`` that Spark committed, oldest first."""
-        paths = [f"{folder}/{name}" for name in self._numbered(folder)]
+        paths = [f"{folder}/{name}" for _, name in self._numbered(folder)]
         return [p for p in paths if self._fs.exists(f"{p}/_SUCCESS")]
 
-    def next_folder(self, folder: str) -> str:
-        """A path in ``folder`` for the version after all that are there."""
-        names = self._numbered(folder)
-        return f"{folder}/v{int(names[-1][1:]) + 1 if names else 1:06d}"
+    def next_folder(self, folder: str, partition: bool = False) -> str:
+        """A path in ``folder`` for the version after all that are there.
+
+        As a ``partition`` it is named like one (``run=v000001``), so that Spark can
+        read many such folders as one table.
+        """
+        numbers = [n for n, _ in self._numbered(folder)]
+        return f"{folder}/{'run=' if partition else ''}v{max(numbers, default=0) + 1:06d}"
 
     def current_path(self, namespace: str, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
-        for version in reversed(self._numbered(self.table_path(namespace, name))):
+        for _, version in reversed(self._numbered(self.table_path(namespace, name))):
             folder = f"{self.table_path(namespace, name)}/{version}"
             if self._fs.exists(f"{folder}/_SUCCESS"):
                 return folder
