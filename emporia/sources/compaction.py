@@ -11,7 +11,9 @@ are; once merged they may be removed, as nothing reads them any more.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -40,24 +42,30 @@ def compacted_records(store: TableStore, entity: Entity) -> DataFrame | None:
 
 
 def compact_landed_files(spark: SparkSession, landing_root: str, store: TableStore,
-                         entities: Sequence[Entity] = LANDED_ENTITIES) -> None:
+                         entities: Sequence[Entity] = LANDED_ENTITIES, threads: int = 4) -> None:
     """Merge the files below ``landing_root`` that ``store`` doesn't hold yet.
 
     Records are dealt out by ranges of load date and landing file. A date thus
     never has more merged files than landed ones, and a date with very many
-    records is written by several tasks.
+    records is written by several tasks. ``threads`` entities are merged at a time.
     """
-    for entity in entities:
+    def merge(entity: Entity) -> None:
         landed = spark.read.schema(FEED_SCHEMAS[entity.feed]).option("recursiveFileLookup", "true") \
             .parquet(f"{landing_root.rstrip('/')}/{entity.landing_folder}")
         merged = compacted_records(store, entity)
         if merged is not None:
             landed = landed.join(merged.select(FILE_NAME).distinct(), FILE_NAME, "left_anti")
-            if landed.isEmpty():
-                continue
-        folder = store.next_folder(store.table_path(COMPACTED, entity.name), partition=True)
-        landed.withColumn(LOAD_DATE, utc_date(LOAD_TIME)) \
-            .repartitionByRange(LOAD_DATE, FILE_NAME).write.partitionBy(LOAD_DATE).parquet(folder)
+        # opening many small files is what takes time, so they are read only once
+        landed = landed.withColumn(LOAD_DATE, utc_date(LOAD_TIME)).persist(StorageLevel.DISK_ONLY)
+        try:
+            if merged is None or not landed.isEmpty():
+                folder = store.next_folder(store.table_path(COMPACTED, entity.name), partition=True)
+                landed.repartitionByRange(LOAD_DATE, FILE_NAME).write.partitionBy(LOAD_DATE).parquet(folder)
+        finally:
+            landed.unpersist()
+
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(merge, entities))
 
 
 def compaction_report(store: TableStore, entities: Sequence[Entity] = LANDED_ENTITIES) -> DataFrame:
