@@ -20,7 +20,6 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ _KNOWN_WORDS = 450_000  # kept encodings per Python worker: about 90 MB
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
 _MARKS = frozenset(b".,")
-_FIRST = itemgetter(0)
+_BETWEEN = b"\x01"  # stands between words that are encoded together
 _ENTRY = "key long, file int, first long, n_tokens long, ids_crc32 long"
 
 
@@ -63,6 +62,7 @@ class TextEncoder:
             self.tokenizer.normalizer = self.none
 
         self.marks = {m: self._whole(m) for m in (b".", b",")}
+        self.between = int.from_bytes(self._whole(_BETWEEN), "little")
 
     def pack(self, ids) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
@@ -84,26 +84,21 @@ class TextEncoder:
         plain = list(new.difference(marked).union([w[:-1] for w in marked]).difference(self.known))
         for i in range(0, len(plain), 500):
             some = plain[i:i + 500]
-            texts = self._normal(b" ".join(some).decode("utf-8", "replace"))
-            coded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = coded.ids
-            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-            starts = np.fromiter(map(_FIRST, coded.offsets), np.int64, len(ids))
-            cuts = (np.searchsorted(starts, ends) * self.width).tolist()
-            packed = self.pack(ids)
-            self.known.update(zip(some, map(packed.__getitem__, map(slice, [0] + cuts, cuts))))
+            text = (b" %b " % _BETWEEN).join(some).decode("utf-8", "replace")
+            if self.normalize and not text.isascii():
+                text = self.normalize.normalize_str(text)
+            coded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            ids = np.array(coded.ids, dtype=f"<u{self.width}")
+            cuts = np.flatnonzero(ids == self.between)
+            if len(cuts) != len(some) - 1:  # a word holds the separator itself
+                self.known.update((w, self._whole(w)) for w in some)
+                continue
+            packed = ids.tobytes()
+            starts, ends = np.r_[0, cuts + 1] * self.width, np.r_[cuts, len(ids)] * self.width
+            self.known.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
-    def _normal(self, text: str) -> list[str]:
-        """The normalized words of a text that has one space between words."""
-        words = text.split(" ")
-        if text.isascii() or not self.normalize:
-            return words
-        if text.split() == words:  # no other white space, so every word stays one
-            return self.normalize.normalize_str(text).split(" ")
-        return [self.normalize.normalize_str(w) for w in words]
-
     def __call__(self, text: bytes | None) -> bytes:
         if not text:
             return b""
