@@ -8,6 +8,7 @@ headings stand apart, list items get their marks, and table cells line up.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,8 +21,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))"
-                           r"\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _INTEGER = re.compile(r"\s*(-?\d+)")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
@@ -30,13 +31,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements whose content is text up to their end tag, and those that show nothing.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 INVISIBLE = {"head", "script", "style", "title", "template", "noscript", "datalist", "iframe",
-             "noembed", "noframes", "object", "audio", "video", "canvas", "svg"}
+             "noembed", "noframes", "object", "audio", "video", "canvas", "defs", "desc", "metadata",
+             "symbol"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre",
          "figure", "fieldset", "hr"}
 BLOCKS = APART | {"address", "article", "aside", "body", "caption", "center", "dd", "details",
                   "dialog", "dir", "div", "dt", "figcaption", "footer", "form", "header", "hgroup",
                   "html", "legend", "li", "main", "menu", "nav", "option", "search", "section",
-                  "summary", "tr"}
+                  "summary", "text", "tr"}
 _ROWS = {"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}
 # A start tag ends the named open elements, unless one of the others lies between.
 IMPLIED_END = {
@@ -47,11 +49,16 @@ IMPLIED_END = {
     "thead": (_ROWS, {"table"}), "tbody": (_ROWS, {"table"}), "tfoot": (_ROWS, {"table"}),
     "body": ({"head"}, set()),
 }
-_ENDS_P = BLOCKS - {"tr", "option", "caption", "legend", "body", "html"}
+_ENDS_P = BLOCKS - {"text", "tr", "option", "caption", "legend", "body", "html"}
 _SCOPE = {"table", "td", "th", "caption", "button"}
 # End tags look for their element no further out than these; all others stop at _SCOPE.
 _END_SCOPE = dict.fromkeys(_ROWS, {"table"}) | {"table": set(), "li": _SCOPE | {"ul", "ol", "menu"}}
 
+# Lists and tables nested more deeply are no longer indented or aligned, only broken into lines:
+# otherwise a page's text could grow with the square of its depth.
+_WIDEST_INDENT = 40
+_DEEPEST_TABLE = 20
+
 
 def _attributes(text: str) -> dict[str, str]:
     """Names and values of a start tag's attributes; of equal names the first counts."""
@@ -64,19 +71,23 @@ def _attributes(text: str) -> dict[str, str]:
 def _walk(html: str) -> Iterator[tuple[str, str, str]]:
     """The tree in document order: (start, tag, attributes), (text, "", text), (end, tag, "")."""
     open_: list[str] = []
+    places: dict[str, list[int]] = {}  # where in open_ the elements of each name are
     at = 0
 
+    def pop() -> tuple[str, str, str]:
+        places[open_[-1]].pop()
+        return "end", open_.pop(), ""
+
     def close(names: set[str], stop: set[str], innermost: bool = False) -> Iterator[tuple[str, str, str]]:
         """End one of the named elements inside ``stop``, the outermost if not told otherwise,
         with all it holds."""
-        found = None
-        for i in range(len(open_) - 1, -1, -1):
-            if open_[i] in names:
-                found = i
-            if open_[i] in stop or (innermost and found is not None):
-                break
-        while found is not None and len(open_) > found:
-            yield "end", open_.pop(), ""
+        edge = max((places[name][-1] for name in stop if places.get(name)), default=0)
+        found = [places[name][-1 if innermost else bisect_left(places[name], edge)]
+                 for name in names if places.get(name) and places[name][-1] >= edge]
+        if found:
+            last = max(found) if innermost else min(found)
+            while len(open_) > last:
+                yield pop()
 
     while at < len(html):
         token = _TOKEN.search(html, at)
@@ -91,7 +102,7 @@ def _walk(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         tag = tag.lower()
         if slash:
-            if tag in open_:
+            if places.get(tag):
                 yield from close({tag}, _END_SCOPE.get(tag, _SCOPE), innermost=True)
             continue
         if tag in _ENDS_P:
@@ -107,9 +118,10 @@ def _walk(html: str) -> Iterator[tuple[str, str, str]]:
             at = stop.end() if stop else len(html)
             yield "end", tag, ""
         else:
+            places.setdefault(tag, []).append(len(open_))
             open_.append(tag)
     while open_:
-        yield "end", open_.pop(), ""
+        yield pop()
 
 
 class _Column:
@@ -120,7 +132,8 @@ class _Column:
         self.line = ""
         self.gap = False  # a blank line is due before the next text
         self.mark = ""  # a list mark waiting for its text
-        self.indents: list[str] = []
+        self.indents: list[int] = []
+        self.indent = 0  # their sum
 
     def add(self, text: str, as_is: bool) -> None:
         if as_is:
@@ -142,8 +155,7 @@ class _Column:
             if self.gap and self.lines:
                 self.lines.append("")
             self.gap = False
-            indent = "".join(self.indents)
-            self.line = indent[:len(indent) - len(self.mark)] + self.mark if self.mark else indent
+            self.line = self.mark.rjust(min(self.indent, max(_WIDEST_INDENT, len(self.mark))))
             self.mark = ""
         self.line += text
 
@@ -151,6 +163,15 @@ class _Column:
         self.lines.append(self.line.rstrip())
         self.line = ""
 
+    def start_item(self, mark: str) -> None:
+        self.mark = mark
+        self.indents.append(len(mark))
+        self.indent += len(mark)
+
+    def end_item(self) -> None:
+        self.indent -= self.indents.pop()
+        self.mark = ""
+
     def new_line(self, apart: bool = False) -> None:
         if self.line:
             self._end()
@@ -188,33 +209,45 @@ def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
 
 
 def visible_text(html: str | None) -> str:
-    """All text of a page that a reader would see; "" for a null or empty page."""
+    """All text of a page that a reader would see; "" for a null or empty page.
+
+    Time and text grow with the page, however deep its elements lie in each other.
+    """
     page = _Column()
     columns, tables, lists = [page], [], []
-    hidden = as_is = 0
-    shown: list[tuple[bool, bool]] = []  # per open element: does it hide, does it keep spaces
+    hidden = as_is = flat = 0
+    unseen = False  # laid out, but its text can't be seen
+    shown: list[tuple[bool, bool, bool]] = []  # per open element: hides, keeps spaces, unseen around it
     for kind, tag, value in _walk(html or ""):
         out = columns[-1]
         if kind == "text":
-            if not hidden:
+            if not hidden and not unseen:
                 out.add(unescape(value), as_is > 0)
             continue
         if kind == "start":
             attributes = _attributes(value) if value else {}
-            hides = (tag in INVISIBLE or "hidden" in attributes
-                     or bool(_HIDING_STYLE.search(attributes.get("style", ""))))
-            shown.append((hides, tag in ("pre", "textarea", "xmp")))
+            style = attributes.get("style", "")
+            hides = tag in INVISIBLE or "hidden" in attributes or bool(_NOT_DISPLAYED.search(style))
+            shown.append((hides, tag in ("pre", "textarea", "xmp"), unseen))
             hidden, as_is = hidden + hides, as_is + shown[-1][1]
+            for wanted in _VISIBILITY.findall(style):
+                unseen = wanted.lower() != "visible"
         if not hidden:
-            if tag == "br" and kind == "start":
+            if tag == "br" and kind == "start" and not unseen:
                 out.put_lines([""]) if not out.line else out.new_line()
+            elif flat or tag == "table" and kind == "start" and len(tables) == _DEEPEST_TABLE:
+                if tag == "table":
+                    flat += 1 if kind == "start" else -1
+                if tag in BLOCKS or tag in _ROWS:
+                    out.new_line()
             elif tag == "table" and kind == "start":
                 out.new_line(apart=True)
                 tables.append((len(columns), []))
             elif tag == "table":
                 depth, rows = tables.pop()
                 del columns[depth:]
-                columns[-1].put_lines(_aligned(rows))
+                lines = _aligned(rows)
+                columns[-1].put_lines(lines if any(lines) or not unseen else [])
                 columns[-1].new_line(apart=True)
             elif tables and tag == "tr" and kind == "start":
                 tables[-1][1].append([])
@@ -240,13 +273,11 @@ def visible_text(html: str | None) -> str:
                     if lists and lists[-1][0] == "ol":
                         mark = f"{lists[-1][1]}. "
                         lists[-1][1] += 1
-                    out.mark = mark
-                    out.indents.append(" " * len(mark))
+                    out.start_item(mark)
                 elif tag == "li" and out.indents:
-                    out.indents.pop()
-                    out.mark = ""
+                    out.end_item()
         if kind == "end":
-            hides, keeps = shown.pop()
+            hides, keeps, unseen = shown.pop()
             hidden, as_is = hidden - hides, as_is - keeps
     return "\n".join(page.text())
 

@@ -146,3 +146,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert without_toxic(docs, model).columns == docs.columns
     nothing = fit_toxicity(docs, docs.limit(0).select("doc_id", "toxic"))
     assert without_toxic(docs, nothing).count() == docs.count()
+
+
+def test_deep_pages_keep_their_text_and_size():
+    for piece in ("<div>x", "<ul><li>x", "<table><tr><td>x", "<p>x<table>", "<b>x"):
+        text = visible_text(piece * 20_000)
+        assert text.count("x") == 20_000 and len(text) < 60 * 20_000, piece
+
+
+def test_visible_parts_of_hidden_and_drawn_elements():
+    assert visible_text("<svg><title>no</title><desc>no</desc><text>a</text><text>b</text></svg>c") == "a\nb\nc"
+    inside = '<div style="visibility:hidden">no<b style="color:red; visibility: visible">yes</b>no</div>'
+    assert visible_text(inside) == "yes"
+    assert visible_text(inside.replace("visibility:hidden", "display:none")) == ""
