@@ -20,12 +20,14 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers.pre_tokenizers import ByteLevel
 
 from emporia.llm.perfect_hash import PerfectHash, key_print
 from emporia.llm.storage import send_small_batches
@@ -37,6 +39,8 @@ _KNOWN_WORDS = 450_000  # kept encodings per Python worker: about 90 MB
 _NO_ID = -(1 << 63)  # stands for a null doc_id, and sorts first like it
 _END = b"ids1"
 _MARKS = frozenset(b".,")
+_BYTE_CHARS = ByteLevel(add_prefix_space=False, use_regex=False)  # writes bytes as vocabularies do
+_SPACE_CHAR = "Ġ"
 _BETWEEN = b"\x01"  # stands between words that are encoded together
 _ENTRY = "key long, file int, first long, n_tokens long, ids_crc32 long"
 
@@ -63,6 +67,11 @@ class TextEncoder:
 
         self.marks = {m: self._whole(m) for m in (b".", b",")}
         self.between = int.from_bytes(self._whole(_BETWEEN), "little")
+        self.model = self.tokenizer.model
+        self.packed = [self.pack([i]) for i in range(self.tokenizer.get_vocab_size())]
+        samples = ["letters", "straße", "語"]
+        self.letters_whole = by_word and list(self._letter_runs(samples)) == [
+            self._whole(s.encode()) for s in samples]
 
     def pack(self, ids) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
@@ -83,22 +92,41 @@ class TextEncoder:
         marked = [w for w in new if w[-1] in _MARKS and w[-2:-1].isalpha()]
         plain = list(new.difference(marked).union([w[:-1] for w in marked]).difference(self.known))
         for i in range(0, len(plain), 500):
-            some = plain[i:i + 500]
-            text = (b" %b " % _BETWEEN).join(some).decode("utf-8", "replace")
-            if self.normalize and not text.isascii():
-                text = self.normalize.normalize_str(text)
-            coded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-            ids = np.array(coded.ids, dtype=f"<u{self.width}")
-            cuts = np.flatnonzero(ids == self.between)
-            if len(cuts) != len(some) - 1:  # a word holds the separator itself
-                self.known.update((w, self._whole(w)) for w in some)
-                continue
-            packed = ids.tobytes()
-            starts, ends = np.r_[0, cuts + 1] * self.width, np.r_[cuts, len(ids)] * self.width
-            self.known.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+            self._encode_words(plain[i:i + 500])
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
+    def _encode_words(self, new: list[bytes]) -> None:
+        text = b" ".join(new).decode("utf-8", "replace")
+        words = text.split(" ")
+        if not text.isascii() and self.normalize:
+            if text.split() == words:
+                words = self.normalize.normalize_str(text).split(" ")
+            else:  # other white space inside words, which normalizing makes a plain space
+                words = [self.normalize.normalize_str(w) for w in words]
+        if self.letters_whole:
+            whole = [w.isalpha() for w in words]
+            self.known.update(zip(compress(new, whole), self._letter_runs(list(compress(words, whole)))))
+            other = [not w for w in whole]
+            new, words = list(compress(new, other)), list(compress(words, other))
+        text = f" {_BETWEEN.decode()} ".join(words)
+        coded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, dtype=f"<u{self.width}")
+        cuts = np.flatnonzero(ids == self.between)
+        if len(cuts) != len(new) - 1:  # a word holds the separator itself, or none is left
+            self.known.update((w, self._whole(w)) for w in new)
+            return
+        packed = ids.tobytes()
+        starts, ends = np.r_[0, cuts + 1] * self.width, np.r_[cuts, len(ids)] * self.width
+        self.known.update(zip(new, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+
+    def _letter_runs(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of normalized words of letters only, which no rule splits further: straight from the model."""
+        if words:
+            tokenize, packed = self.model.tokenize, self.packed
+            for word in _BYTE_CHARS.pre_tokenize_str(" ".join(words))[0][0].split(_SPACE_CHAR):
+                yield b"".join([packed[t.id] for t in tokenize(word)])
+
     def __call__(self, text: bytes | None) -> bytes:
         if not text:
             return b""
