@@ -9,8 +9,9 @@ same rows.
 
 Every ``BATCHES_PER_BASE`` batches the folders so far are folded into a base,
 so that readers open few folders and a row is rewritten once in that many
-batches. Folders that a later base covers are left for the storage's own
-retention rules, since running readers may still use them.
+batches. Folders that a later base covers are left where they are, since
+running readers may still use them. ``StateTable.covered_folders`` lists them
+for a clean-up; a rule by age alone would remove the live base of a quiet feed.
 """
 
 from __future__ import annotations
@@ -83,6 +84,12 @@ class StateTable:
             latest_changes(self.entity, self._versions(before=batch_id)).write \
                 .mode("overwrite").parquet(f"{self._path}/base/{batch_id:09d}")
 
+    def covered_folders(self) -> list[str]:
+        """Folders that no new reader opens, because a newer base holds their rows."""
+        bases, changes = self.folders("base"), self.folders("changes")
+        newest = max(bases, default=-1)
+        return [f for n, f in bases.items() if n < newest] + [f for n, f in changes.items() if n <= newest]
+
     def current(self) -> DataFrame | None:
         """One cleaned row per key with its lineage, or None before the first batch."""
         versions = self._versions()

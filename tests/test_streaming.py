@@ -61,6 +61,8 @@ def test_bases_and_replays_leave_the_state_unchanged(spark, small_dir, scratch_d
         if n in (1, 3, 4):
             table.add(part, n)
     assert list(table.folders("base")) == [1, 3]
+    assert {f.split("/state/orders/")[1] for f in table.covered_folders()} == {
+        "base/000000001", *[f"changes/{n:09d}" for n in range(4)]}
     assert as_bag(table.current().collect()) == as_bag(_batch_result(entity, feed).collect())
 
 
