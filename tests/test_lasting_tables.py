@@ -66,6 +66,12 @@ def test_a_run_writes_only_changed_rows(spark, scratch_dir):
     assert table.stored_values("v").count() == 1001
 
 
+def test_stored_tables_pack_random_keys(spark, scratch_dir):
+    keys = spark.range(20000).selectExpr("uuid(7) as a")
+    TableStore(spark, scratch_dir).write(keys.coalesce(1), "silver", "t")
+    assert sum(os.path.getsize(f) for f in _files(scratch_dir)) < 20000 * 24
+
+
 def test_a_run_that_breaks_off_changes_nothing(spark, scratch_dir):
     table = _table(spark, scratch_dir)
     table.upsert(spark.createDataFrame([(1, 1, "old")], "a int, b int, v string"))
