@@ -66,6 +66,15 @@ def test_a_run_writes_only_changed_rows(spark, scratch_dir):
     assert table.stored_values("v").count() == 1001
 
 
+def test_a_refresh_with_many_new_rows_leaves_readers_no_join(spark, small_dir, scratch_dir):
+    feed, store = read_feed(spark, small_dir, "order_item_feed"), TableStore(spark, scratch_dir)
+    silver.refreshed(store, "order_items", loaded_by(feed, "order_items", DEFAULT_CUTOFF), DEFAULT_CUTOFF)
+    now = silver.refreshed(store, "order_items", feed)
+    assert as_bag(now.collect()) == as_bag(store.read(silver.SILVER, "order_items").collect())
+    whole = silver.silver_model("order_items", feed)
+    assert as_bag(now.drop("_silver_loaded_at").collect()) == as_bag(whole.drop("_silver_loaded_at").collect())
+
+
 def test_stored_tables_pack_random_keys(spark, scratch_dir):
     keys = spark.range(20000).selectExpr("uuid(7) as a")
     TableStore(spark, scratch_dir).write(keys.coalesce(1), "silver", "t")
