@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from emporia.entities import FEED_SCHEMAS, FILE_NAME, LANDED_ENTITIES, LOAD_TIME, Entity
+from emporia.sources.landing import look_up_files_in_few_tasks
 from emporia.sources.tables import TableStore
 
 COMPACTED = "compacted"
@@ -36,6 +37,7 @@ def compacted_records(store: TableStore, entity: Entity) -> DataFrame | None:
     folders = store.complete_folders(table)
     if not folders:
         return None
+    look_up_files_in_few_tasks(store.spark)  # there is a folder per run and date
     schema = StructType([*FEED_SCHEMAS[entity.feed], StructField(LOAD_DATE, DateType())])
     return store.spark.read.schema(schema).option("basePath", table).parquet(*folders) \
         .select(*schema.fieldNames())

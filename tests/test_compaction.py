@@ -58,3 +58,20 @@ def test_a_run_that_breaks_off_is_made_up_for(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(compaction, "utc_date", real)
     compaction.compact_landed_files(spark, landing, store, SELLERS)
     assert compaction.compacted_records(store, SELLERS[0]).count() == 8
+
+
+def test_date_folders_are_not_looked_up_one_task_each(spark, scratch_dir):
+    landing, store = f"{scratch_dir}/landing", TableStore(spark, f"{scratch_dir}/tables")
+    start = dt.datetime(2018, 1, 1)
+    rows = [("s", "1", "x", "SP", "sellers/all.parquet", start + dt.timedelta(days=n)) for n in range(60)]
+    spark.createDataFrame(rows, FEED_SCHEMAS["seller_feed"]).write.parquet(f"{landing}/sellers/all.parquet")
+    compaction.compact_landed_files(spark, landing, store, SELLERS)
+    spark.sparkContext.setJobGroup("look-up", "")
+    try:
+        assert compaction.compacted_records(store, SELLERS[0]).count() == 60
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("look-up")
+              for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
