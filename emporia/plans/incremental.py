@@ -36,7 +36,7 @@ def loaded_by(raw: DataFrame, entity: str, cutoff: dt.datetime) -> DataFrame:
 def incremental_refresh(store: TableStore, entity: str, raw: DataFrame,
                         at: dt.datetime | None = None) -> DataFrame:
     """One daily run: upsert rows past the stored mark (a full build if the
-    table does not exist yet), writing only the changed rows."""
+    table does not exist yet), writing only the changed rows unless they are many."""
     return refreshed(store, entity, raw, at or now_utc())
 
 
